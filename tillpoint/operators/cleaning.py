@@ -98,13 +98,16 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def coerce_and_derive(df: DataFrame) -> DataFrame:
-    """Steps 8 to 10: normalise ids, cast, parse dates, add line revenue and calendar parts."""
-    extra = [c for c in df.columns if c not in RAW_COLUMNS]
+def coerce_and_derive(df: DataFrame, date_text: str = "invoicedate") -> DataFrame:
+    """Steps 8 to 10: normalise ids, cast, parse dates, add line revenue and calendar parts.
+
+    ``date_text`` names the column holding the date text to parse strictly.
+    """
+    extra = [c for c in df.columns if c not in RAW_COLUMNS and c != date_text]
     out = df.select(
         "invoice", "stockcode", "description",
         F.col("quantity").cast("long").alias("quantity"),
-        parse_shop_time_strict("invoicedate").alias("invoicedate"),
+        parse_shop_time_strict(date_text).alias("invoicedate"),
         F.col("price").cast("double").alias("price"),
         normalize_customer_id("customer_id").alias("customer_id"),
         "country", *extra,
@@ -115,6 +118,18 @@ def coerce_and_derive(df: DataFrame) -> DataFrame:
     return out.select(*CLEAN_COLUMNS, *extra)
 
 
+def dedup_for_parsing(kept: DataFrame) -> DataFrame:
+    """Step 7, returning the date text as an aggregate output column ``_date_text``.
+
+    The strict date parse must only ever see rows that survive steps 2 to 7.
+    A filter on the parsed date written downstream could otherwise be pushed
+    by the optimizer below the duplicate removal and the rule filters, and fail
+    on a cancelled line's unreadable date.  Filters on an aggregate's output
+    are never pushed below it, so parsing ``_date_text`` keeps that guarantee.
+    """
+    return kept.groupBy(*kept.columns).agg(F.any_value("invoicedate").alias("_date_text"))
+
+
 def clean_transactions(typed: DataFrame) -> DataFrame:
     """Turn typed raw lines into clean sale lines (steps 2 to 10 in order).
 
@@ -124,7 +139,8 @@ def clean_transactions(typed: DataFrame) -> DataFrame:
     projection; identical output rows can remain, because ids are normalised
     after duplicates are removed.
     """
-    return coerce_and_derive(dedup_rows(typed.filter(passes_filters())))
+    deduped = dedup_for_parsing(typed.filter(passes_filters()))
+    return coerce_and_derive(deduped.drop("invoicedate"), date_text="_date_text")
 
 
 #: Reference SQL (DuckDB, over the raw ``invoice_lines`` table) for the clean fact lines.

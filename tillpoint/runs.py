@@ -13,7 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.operators.cleaning import clean_transactions as clean_lines
-from tillpoint.plans import audit, marts, profiling
+from tillpoint.plans import (
+    approximate,
+    audit,
+    calendar,
+    campaigns,
+    customers,
+    marts,
+    profiling,
+    quality,
+    returns,
+    sales,
+)
 from tillpoint.plans.staging import stage_transactions
 from tillpoint.sources.invoice_lines import read_invoice_lines, typed_lines, typed_lines_with_raw
 from tillpoint.sources.tables import new_table_path, overwrite_table, publish_view, read_table
@@ -109,3 +120,126 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = marts.monthly_revenue(stg_transactions(spark, data_dir))
     return _store(spark, mart, "monthly_revenue").orderBy(
         F.asc_nulls_last("invoice_year"), F.asc_nulls_last("invoice_month"))
+
+
+# -- sales reports ----------------------------------------------------------
+
+def _clean_report(fn):
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(clean_fact(spark, data_dir))
+    run.__name__ = fn.__name__
+    run.__doc__ = fn.__doc__
+    return run
+
+
+country_revenue = _clean_report(sales.country_revenue)
+country_monthly_revenue = _clean_report(sales.country_monthly_revenue)
+product_monthly_sales = _clean_report(sales.product_monthly_sales)
+customer_monthly_spend = _clean_report(sales.customer_monthly_spend)
+daily_revenue = _clean_report(sales.daily_revenue)
+weekday_hour_revenue = _clean_report(sales.weekday_hour_revenue)
+invoice_totals = _clean_report(sales.invoice_totals)
+order_value_percentiles_monthly = _clean_report(sales.order_value_percentiles_monthly)
+basket_size_monthly = _clean_report(sales.basket_size_monthly)
+top_products_monthly = _clean_report(sales.top_products_monthly)
+top_customers = _clean_report(sales.top_customers)
+customer_revenue_pareto = _clean_report(sales.customer_revenue_pareto)
+abc_product_classes = _clean_report(sales.abc_product_classes)
+product_revenue_rank = _clean_report(sales.product_revenue_rank)
+price_history = _clean_report(sales.price_history)
+
+# -- customer reports -------------------------------------------------------
+
+rfm_scores = _clean_report(customers.rfm_scores)
+cohort_retention = _clean_report(customers.cohort_retention)
+new_vs_returning_monthly = _clean_report(customers.new_vs_returning_monthly)
+purchase_intervals = _clean_report(customers.purchase_intervals)
+customer_country_conflicts = _clean_report(customers.customer_country_conflicts)
+product_description_variants = _clean_report(customers.product_description_variants)
+customer_country_history = _clean_report(customers.customer_country_history)
+
+
+def customer_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer numbers written more than one way in the raw extract."""
+    return customers.customer_id_variants(typed_raw_lines(spark, data_dir))
+
+
+# -- calendar reports -------------------------------------------------------
+
+yoy_monthly_revenue = _clean_report(calendar.yoy_monthly_revenue)
+ytd_revenue = _clean_report(calendar.ytd_revenue)
+monthly_revenue_filled = _clean_report(calendar.monthly_revenue_filled)
+daily_revenue_anomalies = _clean_report(calendar.daily_revenue_anomalies)
+
+# -- what cleaning drops ----------------------------------------------------
+
+
+def cancellation_summary_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled invoices, lines, units and value per month."""
+    return returns.cancellation_summary_monthly(typed_raw_lines(spark, data_dir))
+
+
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold and cancelled per product, with the return rate."""
+    typed = typed_raw_lines(spark, data_dir)
+    return returns.product_return_rates(clean_lines(typed), typed)
+
+
+def net_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross revenue, cancelled value and net revenue per month."""
+    typed = typed_raw_lines(spark, data_dir)
+    return returns.net_revenue_monthly(clean_lines(typed), typed)
+
+
+def anonymous_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid sales dropped only for lacking a customer, per month, with their revenue share."""
+    typed = typed_raw_lines(spark, data_dir)
+    return returns.anonymous_sales_monthly(clean_lines(typed), typed)
+
+
+# -- quality ----------------------------------------------------------------
+
+def duplicate_line_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines that occur more than once, with their copies."""
+    return quality.duplicate_line_groups(typed_raw_lines(spark, data_dir))
+
+
+def fact_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store clean lines partitioned by year and month; report rows and revenue per stored partition."""
+    path = new_table_path(spark, "fact-by-month")
+    quality.write_fact_partitioned(clean_fact(spark, data_dir), path)
+    return quality.partition_summary(spark, path)
+
+
+def data_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consistency checks between raw lines, fact table, staging and marts (raises on a failure)."""
+    return quality.data_quality_checks(spark, typed_raw_lines(spark, data_dir),
+                                       new_table_path(spark, "fact"), new_table_path(spark, "fact-rerun"))
+
+
+# -- approximate reports ----------------------------------------------------
+
+approx_distinct_customers_monthly = _clean_report(approximate.approx_distinct_customers_monthly)
+approx_product_reach = _clean_report(approximate.approx_product_reach)
+approx_order_value_quantiles = _clean_report(approximate.approx_order_value_quantiles)
+approx_top_products = _clean_report(approximate.approx_top_products)
+
+
+def sample_lines_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable 10% sample of clean lines."""
+    return approximate.sample_lines_by_country(typed_raw_lines(spark, data_dir))
+
+
+# -- campaigns --------------------------------------------------------------
+
+def campaign_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Targeted, responded and response rate per campaign and channel."""
+    return campaigns.campaign_response_rates(
+        spark.read.parquet(table_path(data_dir, "campaign_responses")),
+        spark.read.parquet(table_path(data_dir, "campaigns")))
+
+
+def campaign_revenue_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean spend in the 30 days after a send, responders against non-responders."""
+    return campaigns.campaign_revenue_lift(
+        spark.read.parquet(table_path(data_dir, "campaign_responses")), clean_fact(spark, data_dir))
