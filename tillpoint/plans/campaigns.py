@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.functions.money import div_round, line_units
+from tillpoint.functions.sqltext import CLEAN_LINES_SQL, div_round_sql
 from tillpoint.functions.timeparse import ntz_as_utc
 
 #: Largest table broadcast without a shuffle join.
@@ -82,3 +83,29 @@ def campaign_revenue_lift(responses: DataFrame, clean: DataFrame, days: int = 30
                       div_round(sr, nr * 100, 2).alias("responder_avg_spend"),
                       div_round(sn, nn * 100, 2).alias("non_responder_avg_spend"),
                       lift.alias("lift"))
+
+
+#: Reference SQL (DuckDB) for response rates per campaign and channel.
+CAMPAIGN_RESPONSE_RATES_SQL = f"""
+SELECT r.campaign_id, r.channel, any_value(c.campaign_name) AS campaign_name, count(*) AS targeted,
+       CAST(sum(r.responded) AS BIGINT) AS responded,
+       {div_round_sql('sum(r.responded) * 100', 'count(*)', 2)} AS response_rate_pct
+FROM campaign_responses r JOIN campaigns c ON r.campaign_id = c.campaign_id
+GROUP BY r.campaign_id, r.channel"""
+
+#: Reference SQL (DuckDB, over raw ``invoice_lines`` and ``campaign_responses``) for the spend lift.
+CAMPAIGN_REVENUE_LIFT_SQL = "WITH " + CLEAN_LINES_SQL + f""",
+lines AS (SELECT customer_id, epoch(invoicedate) AS t, pence FROM clean WHERE invoicedate IS NOT NULL),
+spend AS (SELECT r.response_id, r.campaign_id, r.responded,
+                 coalesce((SELECT sum(l.pence) FROM lines l WHERE l.customer_id = r.customer_id
+                           AND l.t > epoch(r.sent_at) AND l.t <= epoch(r.sent_at) + 30 * 86400), 0) AS s
+          FROM campaign_responses r),
+agg AS (SELECT campaign_id, count(*) FILTER (WHERE responded = 1) AS nr, count(*) FILTER (WHERE responded = 0) AS nn,
+               coalesce(sum(s) FILTER (WHERE responded = 1), 0) AS sr,
+               coalesce(sum(s) FILTER (WHERE responded = 0), 0) AS sn
+        FROM spend GROUP BY 1)
+SELECT campaign_id, nr AS responders, nn AS non_responders,
+       {div_round_sql('sr', 'nr * 100', 2)} AS responder_avg_spend,
+       {div_round_sql('sn', 'nn * 100', 2)} AS non_responder_avg_spend,
+       CASE WHEN nr > 0 AND nn > 0 THEN {div_round_sql('sr * nn - sn * nr', 'nr * nn * 100', 2)} END AS lift
+FROM agg"""

@@ -19,6 +19,7 @@ from tillpoint.functions.money import (
     money_ratio_pct,
     units_to_money,
 )
+from tillpoint.functions.sqltext import CLEAN_LINES_SQL, div_round_sql, pence_sql
 from tillpoint.operators.aggregates import distinct_invoices, revenue_units
 from tillpoint.operators.ordering import ordered_positions
 from tillpoint.operators.periods import previous_row_value, running_total
@@ -258,3 +259,143 @@ def price_history(clean: DataFrame) -> DataFrame:
 def line_pence(clean: DataFrame) -> DataFrame:
     """Clean lines with their exact amount in pence as ``_pence``."""
     return clean.withColumn("_pence", line_units("quantity", "price"))
+
+
+# -- reference SQL (DuckDB, over raw ``invoice_lines``) ---------------------
+
+_CLEAN = "WITH " + CLEAN_LINES_SQL + """,
+dated AS (SELECT * FROM clean WHERE invoicedate IS NOT NULL)"""
+
+#: Reference SQL for the per-country report.
+COUNTRY_REVENUE_SQL = _CLEAN + f""",
+agg AS (SELECT country, count(DISTINCT invoice) AS orders, count(DISTINCT customer_id) AS customers,
+               count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units, sum(pence) AS p
+        FROM clean GROUP BY country)
+SELECT country, orders, customers, lines, units, {pence_sql('p')} AS revenue,
+       {div_round_sql('p * 100', '(SELECT sum(p) FROM agg)', 2)} AS revenue_share_pct
+FROM agg"""
+
+#: Reference SQL for revenue per country and month with growth.
+COUNTRY_MONTHLY_REVENUE_SQL = _CLEAN + f""",
+agg AS (SELECT country, invoice_year, invoice_month, count(DISTINCT invoice) AS orders,
+               count(DISTINCT customer_id) AS customers, sum(pence) AS p
+        FROM dated GROUP BY ALL),
+w AS (SELECT *, lag(p) OVER (PARTITION BY country ORDER BY invoice_year, invoice_month) AS pp FROM agg)
+SELECT country, invoice_year, invoice_month, orders, customers, {pence_sql('p')} AS revenue,
+       {pence_sql('pp')} AS prev_revenue, {div_round_sql('(p - pp) * 100', 'pp', 2)} AS growth_pct
+FROM w"""
+
+#: Reference SQL for sales per product and month.
+PRODUCT_MONTHLY_SALES_SQL = _CLEAN + f"""
+SELECT stockcode, invoice_year, invoice_month, count(DISTINCT invoice) AS orders,
+       count(DISTINCT customer_id) AS customers, CAST(sum(quantity) AS BIGINT) AS units,
+       {pence_sql('sum(pence)')} AS revenue
+FROM clean GROUP BY ALL"""
+
+#: Reference SQL for spend per customer and month with the running total.
+CUSTOMER_MONTHLY_SPEND_SQL = _CLEAN + f""",
+agg AS (SELECT customer_id, invoice_year, invoice_month, count(DISTINCT invoice) AS orders, count(*) AS lines,
+               CAST(sum(quantity) AS BIGINT) AS units, sum(pence) AS p FROM dated GROUP BY ALL)
+SELECT customer_id, invoice_year, invoice_month, orders, lines, units, {pence_sql('p')} AS revenue,
+       {pence_sql('sum(p) OVER (PARTITION BY customer_id ORDER BY invoice_year, invoice_month)')}
+         AS cumulative_revenue
+FROM agg"""
+
+#: Reference SQL for daily revenue with the trailing seven days.
+DAILY_REVENUE_SQL = _CLEAN + f""",
+agg AS (SELECT CAST(invoicedate AS DATE) AS sale_date, count(DISTINCT invoice) AS orders,
+               count(DISTINCT customer_id) AS customers, sum(pence) AS p FROM dated GROUP BY 1)
+SELECT a.sale_date, a.orders, a.customers, {pence_sql('a.p')} AS revenue,
+       {pence_sql('(SELECT sum(b.p) FROM agg b WHERE b.sale_date BETWEEN a.sale_date - 6 AND a.sale_date)')}
+         AS trailing_7d_revenue
+FROM agg a"""
+
+#: Reference SQL for revenue by weekday and hour.
+WEEKDAY_HOUR_REVENUE_SQL = _CLEAN + f""",
+agg AS (SELECT CAST(isodow(invoicedate) AS INTEGER) AS weekday, CAST(hour(invoicedate) AS INTEGER) AS hour,
+               count(*) AS lines, count(DISTINCT invoice) AS orders, sum(pence) AS p FROM dated GROUP BY 1, 2)
+SELECT weekday, hour, lines, orders, {pence_sql('p')} AS revenue,
+       {div_round_sql('p * 100', '(SELECT sum(p) FROM agg)', 2)} AS revenue_share_pct
+FROM agg"""
+
+_INVOICES = _CLEAN + """,
+inv AS (SELECT invoice, min(customer_id) AS customer_id, min(invoicedate) AS invoicedate, count(*) AS lines,
+               count(DISTINCT stockcode) AS products, CAST(sum(quantity) AS BIGINT) AS units, sum(pence) AS p
+        FROM clean WHERE invoice IS NOT NULL GROUP BY invoice)"""
+
+#: Reference SQL for one row per invoice.
+INVOICE_TOTALS_SQL = _INVOICES + f"""
+SELECT invoice, customer_id, invoicedate, lines, products, units, {pence_sql('p')} AS invoice_value FROM inv"""
+
+#: Reference SQL for the exact monthly median and 90th percentile of invoice value.
+ORDER_VALUE_PERCENTILES_MONTHLY_SQL = _INVOICES + f""",
+m AS (SELECT CAST(year(invoicedate) AS INTEGER) AS invoice_year, CAST(month(invoicedate) AS INTEGER) AS invoice_month,
+             p FROM inv WHERE invoicedate IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY invoice_year, invoice_month ORDER BY p) - 1 AS k,
+             count(*) OVER (PARTITION BY invoice_year, invoice_month) AS n FROM m),
+q AS (SELECT invoice_year, invoice_month, any_value(n) AS n,
+             max(CASE WHEN k = (50 * (n - 1)) // 100 THEN p END) AS lo50,
+             max(CASE WHEN k = ((50 * (n - 1)) + 99) // 100 THEN p END) AS hi50,
+             any_value((50 * (n - 1)) % 100) AS f50,
+             max(CASE WHEN k = (90 * (n - 1)) // 100 THEN p END) AS lo90,
+             max(CASE WHEN k = ((90 * (n - 1)) + 99) // 100 THEN p END) AS hi90,
+             any_value((90 * (n - 1)) % 100) AS f90
+      FROM r GROUP BY 1, 2)
+SELECT invoice_year, invoice_month, n AS invoices,
+       {div_round_sql('100 * lo50 + (hi50 - lo50) * f50', '10000', 2)} AS median_value,
+       {div_round_sql('100 * lo90 + (hi90 - lo90) * f90', '10000', 2)} AS p90_value
+FROM q"""
+
+#: Reference SQL for monthly basket sizes.
+BASKET_SIZE_MONTHLY_SQL = _INVOICES + f"""
+SELECT CAST(year(invoicedate) AS INTEGER) AS invoice_year, CAST(month(invoicedate) AS INTEGER) AS invoice_month,
+       count(*) AS invoices, {div_round_sql('sum(lines)', 'count(*)', 2)} AS avg_lines,
+       {div_round_sql('sum(units)', 'count(*)', 2)} AS avg_units,
+       {div_round_sql('sum(products)', 'count(*)', 2)} AS avg_products
+FROM inv WHERE invoicedate IS NOT NULL GROUP BY 1, 2"""
+
+#: Reference SQL for the monthly top ten products.
+TOP_PRODUCTS_MONTHLY_SQL = _CLEAN + f""",
+agg AS (SELECT invoice_year, invoice_month, stockcode, sum(pence) AS p, CAST(sum(quantity) AS BIGINT) AS units
+        FROM dated GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY invoice_year, invoice_month
+                                        ORDER BY p DESC, stockcode) AS INTEGER) AS rank FROM agg)
+SELECT invoice_year, invoice_month, rank, stockcode, {pence_sql('p')} AS revenue, units FROM r WHERE rank <= 10"""
+
+#: Reference SQL for the top hundred customers.
+TOP_CUSTOMERS_SQL = _CLEAN + f""",
+agg AS (SELECT customer_id, sum(pence) AS p, count(DISTINCT invoice) AS orders FROM clean GROUP BY 1),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY p DESC, customer_id) AS INTEGER) AS rank FROM agg)
+SELECT rank, customer_id, {pence_sql('p')} AS revenue, orders FROM r WHERE rank <= 100"""
+
+#: Reference SQL for the customer revenue Pareto table.
+CUSTOMER_REVENUE_PARETO_SQL = _CLEAN + f""",
+agg AS (SELECT customer_id, sum(pence) AS p FROM clean GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY p DESC, customer_id) AS position,
+             sum(p) OVER (ORDER BY p DESC, customer_id ROWS UNBOUNDED PRECEDING) AS cum FROM agg)
+SELECT position, customer_id, {pence_sql('p')} AS revenue,
+       {div_round_sql('cum * 100', '(SELECT sum(p) FROM agg)', 4)} AS cumulative_share_pct FROM r"""
+
+#: Reference SQL for ABC classes.
+ABC_PRODUCT_CLASSES_SQL = _CLEAN + f""",
+agg AS (SELECT stockcode, sum(pence) AS p FROM clean GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY p DESC, stockcode) AS pos,
+             sum(p) OVER (ORDER BY p DESC, stockcode ROWS UNBOUNDED PRECEDING) AS cum,
+             (SELECT sum(p) FROM agg) AS tot FROM agg)
+SELECT stockcode, {pence_sql('p')} AS revenue, {div_round_sql('cum * 100', 'tot', 4)} AS cumulative_share_pct,
+       CASE WHEN cum * 100 <= 80 * tot OR pos = 1 THEN 'A' WHEN cum * 100 <= 95 * tot THEN 'B' ELSE 'C' END
+         AS abc_class
+FROM r"""
+
+#: Reference SQL for product revenue ranks.
+PRODUCT_REVENUE_RANK_SQL = _CLEAN + f""",
+agg AS (SELECT stockcode, sum(pence) AS p FROM clean GROUP BY 1)
+SELECT stockcode, {pence_sql('p')} AS revenue, CAST(dense_rank() OVER (ORDER BY p DESC) AS INTEGER) AS revenue_rank,
+       {div_round_sql('p * 100', '(SELECT sum(p) FROM agg)', 2)} AS revenue_share_pct
+FROM agg"""
+
+#: Reference SQL for price history.
+PRICE_HISTORY_SQL = _CLEAN + """
+SELECT stockcode, price, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+       min(invoicedate) AS first_seen, max(invoicedate) AS last_seen
+FROM clean GROUP BY stockcode, price"""
