@@ -16,6 +16,7 @@ from tillpoint.operators.cleaning import clean_transactions as clean_lines
 from tillpoint.plans import (
     approximate,
     audit,
+    baskets,
     calendar,
     campaigns,
     customers,
@@ -243,3 +244,10 @@ def campaign_revenue_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean spend in the 30 days after a send, responders against non-responders."""
     return campaigns.campaign_revenue_lift(
         spark.read.parquet(table_path(data_dir, "campaign_responses")), clean_fact(spark, data_dir))
+
+
+# -- baskets ----------------------------------------------------------------
+
+product_pair_support = _clean_report(baskets.product_pair_support)
+association_rules = _clean_report(baskets.association_rules)
+frequent_itemsets = _clean_report(baskets.frequent_itemsets)
