@@ -20,6 +20,7 @@ from tillpoint.plans import (
     calendar,
     campaigns,
     customers,
+    incremental,
     marts,
     profiling,
     quality,
@@ -251,3 +252,26 @@ def campaign_revenue_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 product_pair_support = _clean_report(baskets.product_pair_support)
 association_rules = _clean_report(baskets.association_rules)
 frequent_itemsets = _clean_report(baskets.frequent_itemsets)
+
+
+# -- incremental loads ------------------------------------------------------
+
+#: Feed batches merged per run of the incremental load: one week of 10-minute batches.
+BATCHES_PER_MERGE = 7 * 144
+
+
+def incremental_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after merging every feed batch, week by week, into the historical load."""
+    feed = spark.read.parquet(table_path(data_dir, "line_arrivals"))
+    store, _ = incremental.merge_feed(spark, typed_raw_lines(spark, data_dir), feed,
+                                      new_table_path(spark, "incremental"), BATCHES_PER_MERGE)
+    return store.fact()
+
+
+def incremental_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly revenue table kept current by refreshing only the months each merge touched."""
+    feed = spark.read.parquet(table_path(data_dir, "line_arrivals"))
+    _, monthly = incremental.merge_feed(spark, typed_raw_lines(spark, data_dir), feed,
+                                        new_table_path(spark, "incremental"), BATCHES_PER_MERGE,
+                                        refresh_monthly=True)
+    return monthly.read()
