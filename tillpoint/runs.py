@@ -20,15 +20,17 @@ from tillpoint.plans import (
     calendar,
     campaigns,
     customers,
+    forecasts,
     incremental,
     marts,
+    models,
     profiling,
     quality,
     returns,
     sales,
 )
 from tillpoint.plans.staging import stage_transactions
-from tillpoint.sources.invoice_lines import read_invoice_lines, typed_lines, typed_lines_with_raw
+from tillpoint.sources.invoice_lines import RAW_COLUMNS, read_invoice_lines, typed_lines, typed_lines_with_raw
 from tillpoint.sources.tables import new_table_path, overwrite_table, publish_view, read_table
 
 
@@ -275,3 +277,29 @@ def incremental_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame
                                         new_table_path(spark, "incremental"), BATCHES_PER_MERGE,
                                         refresh_monthly=True)
     return monthly.read()
+
+
+# -- models and forecasts -----------------------------------------------------
+
+customer_segments_kmeans = _clean_report(models.customer_segments_kmeans)
+churn_model = _clean_report(models.churn_model)
+als_recommendations = _clean_report(models.als_recommendations)
+customer_lifetime_value_model = _clean_report(models.customer_lifetime_value_model)
+monthly_revenue_forecast = _clean_report(forecasts.monthly_revenue_forecast)
+
+
+def campaign_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response scores for the last campaign's targets, from a model of the earlier campaigns."""
+    return models.campaign_response_model(
+        spark.read.parquet(table_path(data_dir, "campaign_responses")), clean_fact(spark, data_dir))
+
+
+def history_and_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed raw lines of the historical extract and the live feed together."""
+    feed = spark.read.parquet(table_path(data_dir, "line_arrivals")).select(*RAW_COLUMNS)
+    return typed_lines(raw_lines(spark, data_dir).select(*RAW_COLUMNS).unionByName(feed))
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly units per product for the next four weeks, from history and the live feed."""
+    return forecasts.product_demand_forecast(clean_lines(history_and_feed_lines(spark, data_dir)))
