@@ -6,12 +6,13 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tillpoint import runs
-from tillpoint.plans import baskets
+from tillpoint.plans import baskets, similarity
 
 CASES = {
     "product_pair_support": baskets.PRODUCT_PAIR_SUPPORT_SQL,
     "association_rules": baskets.ASSOCIATION_RULES_SQL,
     "frequent_itemsets": baskets.FREQUENT_ITEMSETS_SQL,
+    "product_similarity_neighbors": similarity.PRODUCT_SIMILARITY_NEIGHBORS_SQL,
 }
 
 

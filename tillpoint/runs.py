@@ -28,6 +28,7 @@ from tillpoint.plans import (
     quality,
     returns,
     sales,
+    similarity,
 )
 from tillpoint.plans.staging import stage_transactions
 from tillpoint.sources.invoice_lines import RAW_COLUMNS, read_invoice_lines, typed_lines, typed_lines_with_raw
@@ -303,3 +304,6 @@ def history_and_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly units per product for the next four weeks, from history and the live feed."""
     return forecasts.product_demand_forecast(clean_lines(history_and_feed_lines(spark, data_dir)))
+
+
+product_similarity_neighbors = _clean_report(similarity.product_similarity_neighbors)
