@@ -23,12 +23,12 @@ def _col(c: Column | str) -> Column:
 def parse_shop_time(c: Column | str) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` text to ``timestamp_ntz``; null if it does not parse."""
     c = _col(c)
-    part = [F.regexp_extract(c, SHOP_TIME_PATTERN, i) for i in range(1, 7)]
-    shaped = c.rlike(SHOP_TIME_PATTERN)
-    ts = F.try_make_timestamp_ntz(
-        part[0].cast("int"), part[1].cast("int"), part[2].cast("int"),
-        part[3].cast("int"), part[4].cast("int"), part[5].cast("decimal(8,6)"),
-    )
+    shaped = (F.length(c) == 19) & c.rlike(SHOP_TIME_PATTERN)
+
+    def part(pos: int, size: int) -> Column:
+        return F.substring(c, pos, size).cast("int")
+    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                                  part(18, 2).cast("decimal(8,6)"))
     return F.when(shaped, ts)
 
 
