@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillpoint.functions.sqltext import CLEAN_LINES_SQL
 from tillpoint.functions.text import is_blank, normalize_customer_id
-from tillpoint.functions.timeparse import parse_shop_time_strict
+from tillpoint.functions.timeparse import parse_shop_time, parse_shop_time_strict
 from tillpoint.sources.invoice_lines import RAW_COLUMNS
 
 #: Clean fact columns, in stored order.
@@ -98,16 +98,24 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def coerce_and_derive(df: DataFrame, date_text: str = "invoicedate") -> DataFrame:
+def coerce_and_derive(df: DataFrame) -> DataFrame:
     """Steps 8 to 10: normalise ids, cast, parse dates, add line revenue and calendar parts.
 
-    ``date_text`` names the column holding the date text to parse strictly.
+    When ``df`` carries ``_ts`` and ``_bad`` (see :func:`dedup_for_parsing`) the
+    date comes from them; otherwise ``invoicedate`` text is parsed strictly.
+    Either way an unreadable date on a row that reaches this step fails the query.
     """
-    extra = [c for c in df.columns if c not in RAW_COLUMNS and c != date_text]
+    helpers = ("_ts", "_bad")
+    extra = [c for c in df.columns if c not in RAW_COLUMNS and c not in helpers]
+    if all(h in df.columns for h in helpers):
+        message = F.concat(F.lit("unparseable invoicedate: "), F.col("invoicedate"))
+        date = F.when(F.col("_bad"), F.raise_error(message).cast("timestamp_ntz")).otherwise(F.col("_ts"))
+    else:
+        date = parse_shop_time_strict("invoicedate")
     out = df.select(
         "invoice", "stockcode", "description",
         F.col("quantity").cast("long").alias("quantity"),
-        parse_shop_time_strict(date_text).alias("invoicedate"),
+        date.alias("invoicedate"),
         F.col("price").cast("double").alias("price"),
         normalize_customer_id("customer_id").alias("customer_id"),
         "country", *extra,
@@ -118,16 +126,25 @@ def coerce_and_derive(df: DataFrame, date_text: str = "invoicedate") -> DataFram
     return out.select(*CLEAN_COLUMNS, *extra)
 
 
-def dedup_for_parsing(kept: DataFrame) -> DataFrame:
-    """Step 7, returning the date text as an aggregate output column ``_date_text``.
+def parsed_date_aggregates() -> list[Column]:
+    """Aggregates carrying the parsed date out of a group-by: ``_ts`` and the ``_bad`` flag."""
+    ts = parse_shop_time("invoicedate")
+    bad = F.col("invoicedate").isNotNull() & ts.isNull()
+    return [F.max(ts).alias("_ts"), F.max(bad).alias("_bad")]
+
 
-    The strict date parse must only ever see rows that survive steps 2 to 7.
-    A filter on the parsed date written downstream could otherwise be pushed
-    by the optimizer below the duplicate removal and the rule filters, and fail
-    on a cancelled line's unreadable date.  Filters on an aggregate's output
-    are never pushed below it, so parsing ``_date_text`` keeps that guarantee.
+def dedup_for_parsing(kept: DataFrame) -> DataFrame:
+    """Step 7, carrying the leniently parsed date (``_ts``) and an unreadable flag (``_bad``) out
+    as aggregate outputs.
+
+    The strict date check must only ever see rows that survive steps 2 to 7.
+    A filter on the date written downstream could otherwise be pushed by the
+    optimizer below the duplicate removal and the rule filters, and fail on a
+    cancelled line's unreadable date; filters on an aggregate's outputs are
+    never pushed below it.  Both outputs are fixed-width, so the duplicate
+    removal stays a hash aggregation.
     """
-    return kept.groupBy(*kept.columns).agg(F.any_value("invoicedate").alias("_date_text"))
+    return kept.groupBy(*kept.columns).agg(*parsed_date_aggregates())
 
 
 def clean_transactions(typed: DataFrame) -> DataFrame:
@@ -139,8 +156,7 @@ def clean_transactions(typed: DataFrame) -> DataFrame:
     projection; identical output rows can remain, because ids are normalised
     after duplicates are removed.
     """
-    deduped = dedup_for_parsing(typed.filter(passes_filters()))
-    return coerce_and_derive(deduped.drop("invoicedate"), date_text="_date_text")
+    return coerce_and_derive(dedup_for_parsing(typed.filter(passes_filters())))
 
 
 #: Reference SQL (DuckDB, over the raw ``invoice_lines`` table) for the clean fact lines.

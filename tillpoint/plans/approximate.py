@@ -68,5 +68,5 @@ def sample_lines_by_country(typed: DataFrame, fraction: float = 0.1, seed: int =
     kept = dedup_for_parsing(typed.filter(passes_filters()))
     draw = F.pmod(F.xxhash64(*[F.col(c) for c in RAW_COLUMNS], F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     sampled = kept.withColumn("_u", draw).filter(F.col("_u") < fraction).drop("_u")
-    return coerce_and_derive(sampled.drop("invoicedate"), date_text="_date_text")
+    return coerce_and_derive(sampled)
 
