@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.functions.money import line_units, price_units
@@ -26,3 +28,30 @@ def distinct_invoices() -> Column:
 def most_frequent(column: str) -> Column:
     """The non-null value on most rows, ties to the lowest value in code-point order."""
     return F.mode(column, deterministic=True)
+
+
+def distinct_count_by(df: DataFrame, keys: list[str], column: str, alias: str) -> DataFrame:
+    """Per key, the number of distinct non-null values of ``column``.
+
+    De-duplicating (key, value) pairs first is a plain partial-aggregated
+    shuffle; a hot key costs one row per distinct value, not one per line.
+    """
+    pairs = df.filter(F.col(column).isNotNull()).select(*keys, column).distinct()
+    return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))
+
+
+def mode_by(df: DataFrame, keys: list[str], column: str, alias: str) -> DataFrame:
+    """Per key, the non-null value on most rows, ties to the lowest value in code-point order."""
+    counts = df.filter(F.col(column).isNotNull()).groupBy(*keys, column).agg(F.count(F.lit(1)).alias("_n"))
+    smallest = F.struct((-F.col("_n")).alias("n"), F.col(column).alias("v"))
+    return counts.groupBy(*keys).agg(F.min_by(F.col(column), smallest).alias(alias))
+
+
+def join_on_keys(frames: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Left-join per-key tables onto the first one; keys match null-safely (a null key is a group)."""
+    def step(left: DataFrame, right: DataFrame) -> DataFrame:
+        renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                               *[c for c in right.columns if c not in keys])
+        cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys])
+        return left.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in keys])
+    return reduce(step, frames[1:], frames[0])

@@ -15,7 +15,7 @@ TEXT_OVERRIDES = ("customer_id", "invoicedate")
 CARDINALITY_COLUMNS = ("invoice", "customer_id", "stockcode", "country")
 
 _LONG_TEXT = r"^[+-]?[0-9]+$"
-_DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(inf|Inf|INF|infinity|Infinity|nan|NaN)$"
+_DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
 def _metric(metric: str, column: str | None, value: Column) -> Column:
@@ -48,7 +48,6 @@ def profile_report(raw: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(F.col("invoice").startswith("C"), F.lit(False))).alias("cancelled_rows"),
         F.min("invoicedate").alias("min_date"),
         F.max("invoicedate").alias("max_date"),
-        *[F.countDistinct(c).alias(f"distinct_{c}") for c in CARDINALITY_COLUMNS],
         F.count_if(F.col("quantity") < 0).alias("negative_quantity_rows"),
     ]
     source = text.select(
@@ -70,13 +69,17 @@ def profile_report(raw: DataFrame) -> DataFrame:
         _metric("cancelled_rows", None, F.col("cancelled_rows")),
         _metric("min_date", None, F.col("min_date")),
         _metric("max_date", None, F.col("max_date")),
-        *[_metric("distinct_count", c, F.col(f"distinct_{c}")) for c in CARDINALITY_COLUMNS],
         _metric("negative_quantity_rows", None, F.col("negative_quantity_rows")),
     ]
     null_array = F.filter(F.array(*[F.when(F.col(f"null_{c}") > 0, s) for c, s in null_rows]),
                           lambda x: x.isNotNull())
-    report = wide.select(F.concat(F.array(*rows), null_array).alias("_m"))
-    return report.select(F.inline("_m"))
+    report = wide.select(F.concat(F.array(*rows), null_array).alias("_m")).select(F.inline("_m"))
+    # Distinct counts run as their own de-duplications (one column each) and are
+    # appended as rows, instead of expanding every raw row once per counted column.
+    for c in CARDINALITY_COLUMNS:
+        distinct = text.filter(F.col(c).isNotNull()).select(c).distinct().agg(F.count(F.lit(1)).alias("_d"))
+        report = report.unionByName(distinct.select(F.inline(F.array(_metric("distinct_count", c, F.col("_d"))))))
+    return report
 
 
 def preview_rows(spark: SparkSession, path: str, n: int = 5) -> DataFrame:
