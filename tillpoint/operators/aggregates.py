@@ -55,3 +55,20 @@ def join_on_keys(frames: list[DataFrame], keys: list[str]) -> DataFrame:
         cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys])
         return left.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in keys])
     return reduce(step, frames[1:], frames[0])
+
+
+def grouped_with_distincts(df: DataFrame, keys: list[str], aggs: list[Column],
+                           distincts: dict[str, str]) -> DataFrame:
+    """``groupBy(keys).agg(*aggs)`` plus exact distinct counts (``alias -> column``).
+
+    With two or more distinct counts in one aggregate Spark expands every row
+    once per counted column; here each count is its own de-duplication and
+    the results are joined at key grain.  Keys with no non-null value of a
+    counted column get 0.
+    """
+    base = df.groupBy(*keys).agg(*aggs)
+    if len(distincts) < 2:
+        extra = [F.countDistinct(c).alias(a) for a, c in distincts.items()]
+        return df.groupBy(*keys).agg(*aggs, *extra)
+    joined = join_on_keys([base] + [distinct_count_by(df, keys, c, a) for a, c in distincts.items()], keys)
+    return joined.withColumns({a: F.coalesce(F.col(a), F.lit(0)).cast("long") for a in distincts})

@@ -20,7 +20,7 @@ from tillpoint.functions.money import (
     units_to_money,
 )
 from tillpoint.functions.sqltext import CLEAN_LINES_SQL, div_round_sql, pence_sql
-from tillpoint.operators.aggregates import distinct_invoices, revenue_units
+from tillpoint.operators.aggregates import distinct_invoices, grouped_with_distincts, revenue_units
 from tillpoint.operators.ordering import ordered_positions
 from tillpoint.operators.periods import previous_row_value, running_total
 from tillpoint.operators.quantiles import exact_quantiles
@@ -39,13 +39,10 @@ def total_units(df: DataFrame, column: str = "_rev") -> int:
 
 def country_revenue(clean: DataFrame) -> DataFrame:
     """Per country (exact text, null its own group): orders, customers, lines, units, revenue, share."""
-    agg = clean.groupBy("country").agg(
-        distinct_invoices().alias("orders"),
-        F.countDistinct("customer_id").alias("customers"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").alias("units"),
-        revenue_units().alias("_rev"),
-    )
+    agg = grouped_with_distincts(
+        clean, ["country"],
+        [F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), revenue_units().alias("_rev")],
+        {"orders": "invoice", "customers": "customer_id"})
     agg = agg.checkpoint(eager=True)
     total = total_units(agg)
     return agg.select(
@@ -57,11 +54,9 @@ def country_revenue(clean: DataFrame) -> DataFrame:
 
 def country_monthly_revenue(clean: DataFrame) -> DataFrame:
     """Per (country, month) with sales: orders, customers, revenue and growth on the previous month."""
-    agg = dated(clean).groupBy("country", "invoice_year", "invoice_month").agg(
-        distinct_invoices().alias("orders"),
-        F.countDistinct("customer_id").alias("customers"),
-        revenue_units().alias("_rev"),
-    )
+    agg = grouped_with_distincts(
+        dated(clean), ["country", "invoice_year", "invoice_month"], [revenue_units().alias("_rev")],
+        {"orders": "invoice", "customers": "customer_id"})
     with_prev = previous_row_value(agg, "_rev", [F.col("invoice_year"), F.col("invoice_month")], "_prev",
                                    partition_by=["country"])
     return with_prev.select(
@@ -74,12 +69,10 @@ def country_monthly_revenue(clean: DataFrame) -> DataFrame:
 
 def product_monthly_sales(clean: DataFrame) -> DataFrame:
     """Per (stockcode, month) present, null period included: orders, customers, units, revenue."""
-    agg = clean.groupBy("stockcode", "invoice_year", "invoice_month").agg(
-        distinct_invoices().alias("orders"),
-        F.countDistinct("customer_id").alias("customers"),
-        F.sum("quantity").alias("units"),
-        revenue_units().alias("_rev"),
-    )
+    agg = grouped_with_distincts(
+        clean, ["stockcode", "invoice_year", "invoice_month"],
+        [F.sum("quantity").alias("units"), revenue_units().alias("_rev")],
+        {"orders": "invoice", "customers": "customer_id"})
     return agg.select("stockcode", "invoice_year", "invoice_month", "orders", "customers", "units",
                       units_to_money("_rev").alias("revenue"))
 
@@ -101,11 +94,9 @@ def customer_monthly_spend(clean: DataFrame) -> DataFrame:
 
 def daily_totals(clean: DataFrame) -> DataFrame:
     """Per shop-time calendar date with sales: orders, customers and revenue in pence."""
-    return dated(clean).groupBy(F.to_date("invoicedate").alias("sale_date")).agg(
-        distinct_invoices().alias("orders"),
-        F.countDistinct("customer_id").alias("customers"),
-        revenue_units().alias("_rev"),
-    )
+    days = dated(clean).withColumn("sale_date", F.to_date("invoicedate"))
+    return grouped_with_distincts(days, ["sale_date"], [revenue_units().alias("_rev")],
+                                  {"orders": "invoice", "customers": "customer_id"})
 
 
 def daily_revenue(clean: DataFrame) -> DataFrame:
