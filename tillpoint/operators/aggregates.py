@@ -35,15 +35,20 @@ def distinct_count_by(df: DataFrame, keys: list[str], column: str, alias: str) -
 
     De-duplicating (key, value) pairs first is a plain partial-aggregated
     shuffle; a hot key costs one row per distinct value, not one per line.
+    Nulls are left out by ``count(column)`` after the de-duplication rather
+    than by a filter before it: a filter would be pushed into the input's own
+    plan and stop Spark from sharing that input's shuffle between branches.
     """
-    pairs = df.filter(F.col(column).isNotNull()).select(*keys, column).distinct()
-    return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))
+    pairs = df.select(*keys, column).distinct()
+    return pairs.groupBy(*keys).agg(F.count(column).alias(alias))
 
 
 def mode_by(df: DataFrame, keys: list[str], column: str, alias: str) -> DataFrame:
     """Per key, the non-null value on most rows, ties to the lowest value in code-point order."""
-    counts = df.filter(F.col(column).isNotNull()).groupBy(*keys, column).agg(F.count(F.lit(1)).alias("_n"))
-    smallest = F.struct((-F.col("_n")).alias("n"), F.col(column).alias("v"))
+    counts = df.groupBy(*keys, column).agg(F.count(F.lit(1)).alias("_n"))
+    # Null values sort after every real value, so they never win unless nothing else exists.
+    smallest = F.struct(F.col(column).isNull().alias("missing"), (-F.col("_n")).alias("n"),
+                        F.col(column).alias("v"))
     return counts.groupBy(*keys).agg(F.min_by(F.col(column), smallest).alias(alias))
 
 
