@@ -192,3 +192,13 @@ def test_rerun_replaces_the_table(spark):
     first = jobs.etl_run(spark, path, target).report.first()
     again = jobs.etl_run(spark.newSession(), path, target).report.first()
     assert first == again and first["row_count"] == 8
+
+
+def test_step_by_step_operators_equal_the_fused_cleaning(golden):
+    from tillpoint.operators import cleaning as c
+    stepwise = (golden.transform(c.drop_cancelled).transform(c.drop_missing_customer)
+                .transform(c.drop_blank_description).transform(lambda d: c.keep_positive(d, "quantity"))
+                .transform(lambda d: c.keep_positive(d, "price")).transform(c.dedup_rows))
+    fused = golden.filter(c.passes_filters()).dropDuplicates()
+    assert sorted(map(tuple, stepwise.collect()), key=str) == sorted(map(tuple, fused.collect()), key=str)
+    assert stepwise.count() == 8

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillpoint.functions.sqltext import CLEAN_LINES_SQL
 from tillpoint.functions.text import is_blank, normalize_customer_id
 from tillpoint.functions.timeparse import parse_shop_time, parse_shop_time_strict
+from tillpoint.sources.csv import normalize_columns
 from tillpoint.sources.invoice_lines import RAW_COLUMNS
 
 #: Clean fact columns, in stored order.
@@ -156,7 +157,7 @@ def clean_transactions(typed: DataFrame) -> DataFrame:
     projection; identical output rows can remain, because ids are normalised
     after duplicates are removed.
     """
-    return coerce_and_derive(dedup_for_parsing(typed.filter(passes_filters())))
+    return coerce_and_derive(dedup_for_parsing(normalize_columns(typed).filter(passes_filters())))
 
 
 #: Reference SQL (DuckDB, over the raw ``invoice_lines`` table) for the clean fact lines.

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tillpoint.functions.money import (
     div_round,
     growth_pct,
-    line_units,
     money_ratio_pct,
     units_to_money,
 )
@@ -247,11 +246,6 @@ def price_history(clean: DataFrame) -> DataFrame:
         F.min("invoicedate").alias("first_seen"), F.max("invoicedate").alias("last_seen"))
 
 
-def line_pence(clean: DataFrame) -> DataFrame:
-    """Clean lines with their exact amount in pence as ``_pence``."""
-    return clean.withColumn("_pence", line_units("quantity", "price"))
-
-
 # -- reference SQL (DuckDB, over raw ``invoice_lines``) ---------------------
 
 _CLEAN = "WITH " + CLEAN_LINES_SQL + """,

@@ -31,6 +31,14 @@ def normalize_column_name(name: str) -> str:
     return name.strip().lower().replace(" ", "_")
 
 
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Rename every column with :func:`normalize_column_name`; colliding names are an error."""
+    names = [normalize_column_name(c) for c in df.columns]
+    if len(set(names)) != len(names):
+        raise ValueError(f"column names collide after normalising: {df.columns}")
+    return df.toDF(*names)
+
+
 def write_invoice_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Write lines as the shop system's CSV export (replacing ``path``).
 
@@ -55,10 +63,7 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> Da
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
     df = (reader.schema(schema).option("enforceSchema", "false")
           .option("mode", "FAILFAST").option("nullValue", "").csv(path))
-    names = [normalize_column_name(c) for c in header]
-    if len(set(names)) != len(names):
-        raise ValueError(f"column names collide after normalising: {header}")
-    return df.toDF(*names)
+    return normalize_columns(df)
 
 
 def read_invoice_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
