@@ -307,3 +307,12 @@ def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 product_similarity_neighbors = _clean_report(similarity.product_similarity_neighbors)
+
+
+repeat_purchase_rate_monthly = _clean_report(customers.repeat_purchase_rate_monthly)
+
+
+def country_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold and cancelled per country, with the return rate."""
+    typed = typed_raw_lines(spark, data_dir)
+    return returns.country_return_rates(clean_lines(typed), typed)
