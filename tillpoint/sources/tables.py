@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 def overwrite_table(df: DataFrame, path: str, name: str | None = None,
                     partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` with ``df``; optionally register it as ``name``."""
+    if partition_by:
+        # Rebalance on the partition columns so each partition gets a few right-sized files.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
