@@ -202,3 +202,30 @@ def test_step_by_step_operators_equal_the_fused_cleaning(golden):
     fused = golden.filter(c.passes_filters()).dropDuplicates()
     assert sorted(map(tuple, stepwise.collect()), key=str) == sorted(map(tuple, fused.collect()), key=str)
     assert stepwise.count() == 8
+
+
+def test_quoted_line_break_with_multiline_reading(spark):
+    path = _write('Invoice,Description\n1,"TWO\nLINES"\n2,PLAIN\n')
+    rows = read_csv_text(spark, path, multiline=True).collect()
+    assert [r["description"] for r in rows] == ["TWO\nLINES", "PLAIN"]
+
+
+def test_customer_with_only_null_invoices_has_no_orders(spark):
+    rows = [(None, "A", "X", "1", "2011-01-01 10:00:00", "2.0", "9", "UK"),
+            (None, "B", "X", "1", "2011-01-02 10:00:00", "3.0", "9", "UK")]
+    got = marts.customer_metrics(clean_transactions(_typed(spark, rows))).first()
+    assert got["total_orders"] == 0 and got["avg_order_value"] is None and got["total_revenue"] == 5.0
+
+
+def test_extra_column_takes_part_in_dedup_and_is_dropped_by_staging(spark):
+    from tillpoint.plans.staging import stage_transactions
+    rows = [("1", "A", "X", "1", "2011-01-01 10:00:00", "1.0", "5", "UK", "a"),
+            ("1", "A", "X", "1", "2011-01-01 10:00:00", "1.0", "5", "UK", "b"),
+            ("1", "A", "X", "1", "2011-01-01 10:00:00", "1.0", "5", "UK", "b")]
+    raw = spark.createDataFrame(rows, RAW + ", channel string")
+    clean = clean_transactions(typed_lines(raw))
+    assert sorted(r["channel"] for r in clean.collect()) == ["a", "b"]
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "fact")
+    clean.write.parquet(path)
+    staged = stage_transactions(spark.read.parquet(path))
+    assert "channel" not in staged.columns and staged.count() == 2
