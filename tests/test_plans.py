@@ -41,3 +41,14 @@ def test_marts_skip_the_unused_key_and_prune_columns(spark, sf001):
     plan = _executed(marts.monthly_revenue(staged))
     assert "spark_partition_id" not in plan.lower() and "monotonically" not in plan.lower()
     assert "description" not in plan.split("FileScan parquet")[1].split("\n")[0]
+
+
+def test_partitioned_writes_make_few_files_per_partition(spark, sf01):
+    import os
+    from tillpoint.plans import quality
+    path = new_table_path(spark, "fact-by-month")
+    quality.write_fact_partitioned(runs.clean_fact(spark, sf01), path)
+    local = path.removeprefix("file:")
+    per_partition = [len([f for f in files if f.endswith(".parquet")])
+                     for folder, _, files in os.walk(local) if "invoice_month=" in folder]
+    assert per_partition and max(per_partition) <= 2
