@@ -71,7 +71,10 @@ def test_recommendations_are_new_products(spark, sf001):
     bought = {(r["customer_id"], r["stockcode"]) for r in runs.clean_transactions(spark, sf001).collect()}
     assert recs and not any((r["customer_id"], r["stockcode"]) in bought for r in recs)
     per = Counter(r["customer_id"] for r in recs)
-    assert max(per.values()) <= 10
+    products = {code for _, code in bought if code is not None}
+    for customer in {c for c, _ in bought}:
+        unseen = len(products - {code for c, code in bought if c == customer})
+        assert per.get(customer, 0) == min(10, unseen)
 
 
 def test_approximate_distinct_customers_within_bound(spark, sf01):
