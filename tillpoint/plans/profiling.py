@@ -96,7 +96,7 @@ def preview_rows(spark: SparkSession, path: str, n: int = 5) -> DataFrame:
         part = (spark.read.parquet(f).select("*", F.lit(i).alias("_file"),
                                               F.col("_metadata.row_index").alias("_row"))
                 .filter(F.col("_row") < n - found))
-        got = part.count()
+        got = part.limit(n - found).count()
         parts.append(part)
         found += got
         if found >= n:
