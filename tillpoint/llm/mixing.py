@@ -83,7 +83,9 @@ def sampling_plan(sized: DataFrame, targets: DataFrame) -> DataFrame:
 
 def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0,
                 seed: int = 1) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target`` and ``copies`` to ``docs``: how often the mix takes each document.
+    """``row, doc_id, size, source_size, target, copies`` per document: how often the mix takes it.
+
+    ``row`` is a struct of all columns of ``docs``, whatever their names.
 
     A source whose target is r times its size takes every document floor(r) times for certain; for the
     rest, documents are ranked by Pareto's rule, a random number's odds over the odds of inclusion, and
@@ -107,9 +109,10 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     by_source = lambda rows, few: join_small(rows.alias("d"), few.alias("t"),
                                              F.col("d.source").eqNullSafe(F.col("t.source")))
     plan = sampling_plan(ranked(by_source(sized, targets)).select("d.source", "size", "rank"), targets)
-    mixed = ranked(by_source(docs.withColumns({"size": n_words(), "uniform": uniform}), plan))
+    mixed = ranked(by_source(docs.select(
+        F.struct("*").alias("row"), "doc_id", "source", n_words().alias("size"), uniform.alias("uniform")), plan))
     further = ((F.floor(F.col("rank.order") * _RANGES) < F.col("end_range"))
                | F.coalesce((F.floor(F.col("rank.order") * _RANGES) == F.col("end_range"))
                             & (F.col("rank") <= F.col("last")), F.lit(False))
                | F.coalesce(F.col("rank") == F.col("filler"), F.lit(False)))
-    return mixed.select("d.*", "source_size", "target", (F.col("copies") + further.cast("long")).alias("copies"))
+    return mixed.select("row", "d.doc_id", "size", "source_size", "target", (F.col("copies") + further.cast("long")).alias("copies"))

@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.llm import (decontamination, language_id, license_scan, line_dedup, main_text, mixing, near_dedup,
-                           quality_rules, token_store)
+from tillpoint.llm import (decontamination, language_id, license_scan, line_dedup, lm_scoring, main_text, mixing,
+                           near_dedup, quality_rules, token_store)
 from tillpoint.sources.tables import new_table_path
 
 #: Weights of the sources in the training mix, taken in turn.
@@ -62,6 +62,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_contained(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document."""
+    return lm_scoring.backoff_scores(_table(spark, data_dir, "documents"))
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids of all documents to a new store and read them back."""
     path = new_table_path(spark, "token-ids")
