@@ -16,6 +16,11 @@ def n_words(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit("[^ \\t-\\r]+")), F.lit(0)).cast("long")
 
 
+def rank_range() -> Column:
+    """The range of a document's rank; within a source the ranks rise with the random numbers."""
+    return F.floor(F.col("uniform") * _RANGES).cast("int")
+
+
 def source_targets(sized: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
     """``source, source_size, target`` from ``source, size`` rows.
 
@@ -46,13 +51,13 @@ def source_targets(sized: DataFrame, weights: list[float], share: float, most: f
 def sampling_plan(sized: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source the whole copies of every document and where the sample of further copies ends.
 
-    ``sized`` has ``source, size, rank``.  ``last`` is the highest rank in the sample; ``filler`` is the
+    ``sized`` has ``source, size, uniform, rank``.  ``last`` is the highest rank in the sample; ``filler`` is the
     rank of one more document whose size fits best what is then missing from the target, if it helps.
     """
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = (targets.withColumn("copies", F.floor(ratio).cast("long"))
             .withColumn("missing", F.col("target") - F.col("copies") * F.col("source_size")))
-    ranked = sized.withColumn("range", F.floor(F.col("rank.order") * _RANGES).cast("int"))
+    ranked = sized.withColumn("range", rank_range())
     ranges = ranked.groupBy("source", "range").agg(F.sum("size").alias("words"))
     same_source = lambda other: F.col("s.source").eqNullSafe(F.col(f"{other}.source"))
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("range"))
@@ -60,7 +65,7 @@ def sampling_plan(sized: DataFrame, targets: DataFrame) -> DataFrame:
                .filter("s.upto > p.missing").groupBy("s.source")
                .agg(F.min("range").alias("end_range"), F.min_by(F.col("upto") - F.col("words"), "range").alias("whole")))
     plan = (plan.alias("s").join(reached.alias("r"), same_source("r"), "left")
-            .select("s.*", F.coalesce("end_range", F.lit(_RANGES)).alias("end_range"),
+            .select("s.*", F.when(F.col("missing") > 0, F.coalesce("end_range", F.lit(_RANGES))).otherwise(-1).alias("end_range"),
                     F.coalesce("whole", "source_size").alias("whole"))).checkpoint()
     rows = join_small(ranked.alias("s"), plan.alias("p"), same_source("p")).select(
         "s.*", "missing", "end_range", "whole")
@@ -104,15 +109,14 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
         # Inclusion probability of a further copy: the part of the source's ratio beyond whole copies.
         chance = F.col("target") / F.greatest("source_size", F.lit(1)) % 1
         odds = F.col("uniform") / (1 - F.col("uniform")) * (1 - chance) / F.greatest(chance, F.lit(1e-12))
-        return rows.withColumn("rank", F.struct((odds / (1 + odds)).alias("order"), "doc_id"))
+        return rows.withColumn("rank", F.struct(odds.alias("odds"), "doc_id"))
 
     by_source = lambda rows, few: join_small(rows.alias("d"), few.alias("t"),
                                              F.col("d.source").eqNullSafe(F.col("t.source")))
-    plan = sampling_plan(ranked(by_source(sized, targets)).select("d.source", "size", "rank"), targets)
+    plan = sampling_plan(ranked(by_source(sized, targets)).select("d.source", "size", "uniform", "rank"), targets)
     mixed = ranked(by_source(docs.select(
         F.struct("*").alias("row"), "doc_id", "source", n_words().alias("size"), uniform.alias("uniform")), plan))
-    further = ((F.floor(F.col("rank.order") * _RANGES) < F.col("end_range"))
-               | F.coalesce((F.floor(F.col("rank.order") * _RANGES) == F.col("end_range"))
-                            & (F.col("rank") <= F.col("last")), F.lit(False))
+    further = ((rank_range() < F.col("end_range"))
+               | F.coalesce((rank_range() == F.col("end_range")) & (F.col("rank") <= F.col("last")), F.lit(False))
                | F.coalesce(F.col("rank") == F.col("filler"), F.lit(False)))
     return mixed.select("row", "d.doc_id", "size", "source_size", "target", (F.col("copies") + further.cast("long")).alias("copies"))
