@@ -79,7 +79,7 @@ def id_at(levels: list[dict[str, bytes]], position: int) -> int:
 class Encoder:
     """Text to ids with a byte-level BPE file; the ids of up to ``remembered`` words stay in memory, at about 200 bytes each."""
 
-    def __init__(self, path: str, remembered: int = 1_500_000):
+    def __init__(self, path: str, remembered: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
