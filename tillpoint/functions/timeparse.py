@@ -9,11 +9,13 @@ that fails the job when a kept line carries an unreadable date.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: The export's date layout, ``yyyy-MM-dd HH:mm:ss``.
-SHOP_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+SHOP_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
 
 
 def _col(c: Column | str) -> Column:
@@ -42,6 +44,11 @@ def parse_shop_time_strict(c: Column | str) -> Column:
     ).otherwise(ts)
 
 
+def shop_time(moment: dt.datetime) -> Column:
+    """A zone-less literal; a Python datetime given to ``lit`` would be shifted by the session's time zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def ntz_as_utc(c: Column | str) -> Column:
     """Read a zone-less shop time as UTC, giving an instant (``timestamp``)."""
     c = _col(c)

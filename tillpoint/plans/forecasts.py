@@ -74,20 +74,21 @@ def product_demand_forecast(clean: DataFrame, horizon_weeks: int = 4, history_we
 
     Each product gets a least-squares line through its last ``history_weeks``
     weeks (weeks without sales count as zero), fitted from per-product sums;
-    forecasts are clipped at zero.
+    forecasts are clipped at zero.  A product without sales in these weeks is
+    forecast to sell nothing.
     """
     weeks = weekly_units(clean).filter(F.col("stockcode").isNotNull()).checkpoint(eager=True)
     last_week = weeks.agg(F.max("week_start")).first()[0]
     if last_week is None:
         return weeks.select("stockcode", "week_start", F.lit(0.0).alias("forecast_units")).limit(0)
     first_week = last_week - dt.timedelta(weeks=history_weeks - 1)
-    recent = weeks.filter(F.col("week_start") >= F.lit(first_week)).withColumn(
-        "x", (F.datediff("week_start", F.lit(first_week)) / 7).cast("double"))
+    placed = weeks.withColumn("x", (F.datediff("week_start", F.lit(first_week)) / 7).cast("double"))
+    recent = F.when(F.col("x") >= 0, F.col("units")).otherwise(0)
     k = float(history_weeks)
     xs = [float(i) for i in range(history_weeks)]
     xbar = sum(xs) / k
     sxx = sum((x - xbar) ** 2 for x in xs)
-    per = recent.groupBy("stockcode").agg(F.sum("units").alias("sy"), F.sum(F.col("x") * F.col("units")).alias("sxy"))
+    per = placed.groupBy("stockcode").agg(F.sum(recent).alias("sy"), F.sum(F.col("x") * recent).alias("sxy"))
     slope = (F.col("sxy") - F.lit(xbar) * F.col("sy")) / F.lit(sxx)
     level = F.col("sy") / F.lit(k)
     model = per.select("stockcode", level.alias("level"), slope.alias("slope"))

@@ -51,7 +51,7 @@ def profile_report(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("quantity") < 0).alias("negative_quantity_rows"),
     ]
     source = text.select(
-        *[(F.col(c).cast("double") if c in NUMERIC_COLUMNS else F.col(c)).alias(c) for c in text.columns],
+        *[(F.col(c).try_cast("double") if c in NUMERIC_COLUMNS else F.col(c)).alias(c) for c in text.columns],
         *[F.col(c).alias(f"t_{c}") for c in text.columns],
     )
     wide = source.agg(*aggs)

@@ -15,15 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 def overwrite_table(df: DataFrame, path: str, name: str | None = None,
                     partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df``; optionally register it as ``name``."""
+    """Replace the table at ``path`` with ``df``; optionally register it as ``name``.
+
+    ``df`` is first written beside the table, so a load that fails on its data leaves the old table as it is.
+    """
     if partition_by:
         # Rebalance on the partition columns so each partition gets a few right-sized files.
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite").format("parquet")
+    spark = df.sparkSession
+    staged = new_table_path(spark, "staged")
+    df.write.parquet(staged)
+    writer = spark.read.parquet(staged).write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if name:
-        spark = df.sparkSession
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         writer.option("path", path).saveAsTable(name)
     else:
