@@ -1,16 +1,16 @@
 """Market-basket reports: pair support, association rules and frequent itemsets.
 
-Baskets are the distinct stock codes of each invoice.  Frequent sets are mined
-with Spark ML's FP-growth, which grows conditional pattern trees per item
-group in parallel instead of listing every pair of items in every basket.  The
-miner runs with a threshold a hair below the requested one; the exact
-threshold is then applied with integer arithmetic on the counts, so a support
-of exactly the cut-off is always kept.
+Baskets are the distinct stock codes of each invoice.  Sets are counted level by
+level: pairs only among frequent products, triples only from frequent pairs, as no
+set is bought more often than its parts.  Counts are summed next to the data before
+any shuffle, and the threshold is applied to them with integer arithmetic, so a
+support of exactly the cut-off is always kept.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,31 +23,51 @@ def baskets(clean: DataFrame) -> DataFrame:
     return lines.groupBy("invoice").agg(F.array_sort(F.collect_set("stockcode")).alias("items"))
 
 
-def _mine(basket_df: DataFrame, min_support: float) -> tuple[DataFrame, int]:
-    n = basket_df.count()
-    model = FPGrowth(itemsCol="items", minSupport=min_support * (1 - 1e-9), minConfidence=0.0).fit(basket_df)
-    return model.freqItemsets, n
-
-
 def _at_least(count_col: str, n: int, ratio: tuple[int, int]) -> F.Column:
     num, den = ratio
     return F.col(count_col) * den >= F.lit(num * n)
 
 
+def _pairs(lists: DataFrame, keys: list[str], first: str, second: str) -> DataFrame:
+    """``keys`` and every two entries of the sorted array ``items``, the smaller one first."""
+    placed = lists.select(*keys, "items", F.posexplode("items").alias("_place", first))
+    return placed.select(*keys, first, F.explode(F.slice("items", F.col("_place") + 2, F.size("items"))).alias(second))
+
+
+def _mine(basket_df: DataFrame, min_support: tuple[int, int], max_size: int) -> tuple[DataFrame, int]:
+    """``items, freq`` of all sets of up to ``max_size`` (at most 3) products with the support, and the number of baskets."""
+    n = basket_df.count()
+
+    def frequent(rows: DataFrame, columns: list[str]) -> DataFrame:
+        counts = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("freq"))
+        return counts.filter(_at_least("freq", n, min_support)).checkpoint(eager=True)
+
+    bought = basket_df.select("invoice", F.explode("items").alias("a"))
+    levels = [(["a"], frequent(bought, ["a"]))]
+    if max_size > 1:
+        lists = bought.join(levels[0][1], "a").groupBy("invoice").agg(F.array_sort(F.collect_list("a")).alias("items"))
+        pairs = _pairs(lists, ["invoice"], "a", "b")
+        levels.append((["a", "b"], frequent(pairs, ["a", "b"])))
+    if max_size > 2:
+        ends = pairs.join(levels[1][1], ["a", "b"]).groupBy("invoice", "a").agg(
+            F.array_sort(F.collect_list("b")).alias("items"))
+        levels.append((["a", "b", "c"], frequent(_pairs(ends, ["a"], "b", "c"), ["a", "b", "c"])))
+    sets = [found.select(F.array(*columns).alias("items"), "freq") for columns, found in levels]
+    return reduce(DataFrame.unionByName, sets), n
+
+
 def frequent_itemsets(clean: DataFrame, min_support: tuple[int, int] = (2, 1000), max_size: int = 3) -> DataFrame:
     """All sets of 1..``max_size`` codes in at least ``min_support`` (a fraction num/den) of baskets."""
     b = baskets(clean).checkpoint(eager=True)
-    sets, n = _mine(b, min_support[0] / min_support[1])
-    out = sets.withColumn("size", F.size("items").cast("int")).filter(F.col("size") <= max_size)
-    out = out.filter(_at_least("freq", n, min_support))
+    sets, n = _mine(b, min_support, max_size)
+    out = sets.withColumn("size", F.size("items").cast("int"))
     return out.select(F.array_sort("items").alias("items"), "size", F.col("freq").alias("invoices"),
                       (F.col("freq") / F.lit(n)).alias("support"))
 
 
 def _pairs_and_singles(clean: DataFrame, min_support: tuple[int, int]) -> tuple[DataFrame, DataFrame, int]:
     b = baskets(clean).checkpoint(eager=True)
-    sets, n = _mine(b, min_support[0] / min_support[1])
-    sets = sets.filter(_at_least("freq", n, min_support)).checkpoint(eager=True)
+    sets, n = _mine(b, min_support, 2)
     singles = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("freq").alias("cnt"))
     pairs = sets.filter(F.size("items") == 2).select(
         F.array_min("items").alias("item_a"), F.array_max("items").alias("item_b"), F.col("freq").alias("both"))
