@@ -87,11 +87,17 @@ def test_backoff_scores_equal_brute_force(spark, odd_docs, no_docs):
     for (_, word), n in pairs.items():
         singles[word] += n
     total = sum(singles.values())
-    for r in backoff_scores(table(spark, rows)).collect():
+    found = backoff_scores(table(spark, rows)).collect()
+    in_blocks = backoff_scores(table(spark, rows), block_bytes=200).collect()
+    assert sorted(found) == sorted(in_blocks) and len(found) == len(rows)
+    for r in found:
         logs = [n * math.log((pairs[p] - n) / (singles[p[0]] if p[0] else starts) if pairs[p] > n else 0.4 * singles[p[1]] / total)
                 for p, n in own[r.doc_id].items()]
         assert math.isclose(r.log_score, sum(logs) / r.n_words) and r.n_words == sum(own[r.doc_id].values())
-    assert {r.doc_id for r in backoff_scores(odd_docs).filter("n_words = 0").collect()} == {0, 1, 2}
+    odd = backoff_scores(odd_docs).collect()
+    assert Counter(r.doc_id for r in odd) == Counter(r.doc_id for r in odd_docs.collect())
+    assert Counter(r.doc_id for r in odd if r.n_words == 0) == {0: 1, 1: 2, 2: 1, None: 1}
+    assert all((r.log_score is None) == (r.n_words == 0) for r in odd)
     assert backoff_scores(no_docs).count() == 0
 
 

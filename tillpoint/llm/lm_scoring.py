@@ -1,13 +1,13 @@
 """Score documents with a bigram model of the corpus and stupid backoff.
 
-Documents are exploded into word pairs.  Count tables of pairs and of words, partitioned by the hashes, are joined to them, and
-the logarithms are summed per document.
+Documents are dealt into blocks of a few megabytes.  Each block sends its distinct words and word pairs,
+with their counts, to count tables partitioned by the grams' hashes.  The tables add up the counts of all
+blocks, and each block's totals are joined back to its grams, where the logarithms are summed per document.
+A gram costs one entry per block however often it occurs, so frequent words make no hot keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,52 +15,86 @@ from pyspark.sql import functions as F
 
 from tillpoint.llm.words import SPACED_WORDS_FOLDED, hashed_words, mixed, text_slices
 
-#: Hash that stands for the beginning of a text.
-_BEGIN = np.uint64(1)
+#: Grams that stand for the beginning of a text and for any word.
+_BEGIN, _ANY = np.uint64(1), np.uint64(2)
+
+
+class BlockGrams:
+    """The words of a block of documents and its distinct grams in ascending order of their hashes."""
+
+    def __init__(self, block: pa.Table) -> None:
+        whole = block.combine_chunks().to_batches()[0]
+        (_, data, offsets), = text_slices(whole, "text", most_bytes=1 << 60)
+        words = hashed_words(data, offsets, SPACED_WORDS_FOLDED)
+        self.document, n = words.document, len(words.hashes)
+        self.opens = np.concatenate(([True], self.document[1:] != self.document[:-1]))[:n]
+        context = np.where(self.opens, _BEGIN, np.roll(words.hashes, 1))
+        pairs = mixed(mixed(context) + words.hashes)
+        every = np.concatenate((words.hashes, pairs, [_BEGIN, _ANY]))
+        self.grams, at, self.counts = np.unique(every, return_inverse=True, return_counts=True)
+        self.word, self.pair, (self.begin, self.any) = at[:n], at[n:2 * n], at[2 * n:]
+        self.counts[self.begin], self.counts[self.any] = self.opens.sum(), n
+
+
+def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+
 
+def gram_counts(blocks: DataFrame, bits: int) -> DataFrame:
+    """``part, block, grams, counts``: each block's grams, cut into ``2 ** bits`` parts by their first bits."""
 
-def word_pairs(docs: DataFrame) -> DataFrame:
-    """``doc_id, context, word, n``: how often a word follows another in each document, as hashes."""
+    def count(block: pa.Table) -> pa.Table:
+        own = BlockGrams(block)
+        part = (own.grams >> np.uint64(64 - bits)).astype(np.int64)
+        parts, first = np.unique(part, return_index=True)
+        offsets = np.append(first, len(part))
+        return pa.table({"part": parts, "block": np.full(len(parts), block["block"][0].as_py()),
+                         "grams": _lists(own.grams.view(np.int64), offsets), "counts": _lists(own.counts, offsets)})
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, offsets in text_slices(batch, "text"):
-                words = hashed_words(data, offsets, SPACED_WORDS_FOLDED)
-                if not len(words.hashes):
-                    continue
-                context = np.concatenate(([_BEGIN], words.hashes[:-1]))
-                context[np.concatenate(([True], words.document[1:] != words.document[:-1]))] = _BEGIN
-                pair = mixed(mixed(context) + words.hashes + words.document.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-                _, first, n = np.unique(pair, return_index=True, return_counts=True)
-                order = np.argsort(first)  # back to the order of the documents, which compresses better
-                first, n = first[order], n[order]
-                yield pa.record_batch({
-                    "doc_id": rows.column("doc_id").take(pa.array(words.document[first])),
-                    "context": context[first].view(np.int64), "word": words.hashes[first].view(np.int64),
-                    "n": pa.array(n, pa.int64())})
+    return blocks.groupBy("block").applyInArrow(count, "part long, block long, grams array<long>, counts array<long>")
 
-    return docs.select("doc_id", "text").mapInArrow(explode, "doc_id long, context long, word long, n long")
 
+def corpus_totals(counts: DataFrame) -> DataFrame:
+    """``part, block, totals``: for each gram of a block, in the same order, its count in all blocks."""
 
-def backoff_scores(docs: DataFrame, penalty: float = 0.4) -> DataFrame:
-    """``doc_id, n_words, log_score``: the mean natural logarithm of the words' scores.
+    def add_up(part: pa.Table) -> pa.Table:
+        grams, own = part["grams"].combine_chunks(), part["counts"].combine_chunks()
+        distinct, at = np.unique(grams.flatten().to_numpy(), return_inverse=True)
+        totals = np.zeros(len(distinct), np.int64)
+        np.add.at(totals, at, own.flatten().to_numpy())
+        offsets = np.concatenate(([0], np.cumsum(grams.value_lengths().to_numpy())))
+        return pa.table({"part": part["part"], "block": part["block"], "totals": _lists(totals[at], offsets)})
+
+    return counts.groupBy("part").applyInArrow(add_up, "part long, block long, totals array<long>")
+
+
+def backoff_scores(docs: DataFrame, penalty: float = 0.4, block_bytes: int = 4 << 20) -> DataFrame:
+    """``doc_id, n_words, log_score``: the mean natural logarithm of the words' scores, per row of ``docs``.
 
     A word that follows its context in other documents too scores the number of times it does there over
-    the context's count in the corpus.  Any other word scores ``penalty`` times its share of all words.  Words are runs without
-    ASCII white space, A-Z lower-cased.  A document without words has ``n_words`` 0 and a null score.  Rows that
-    repeat a ``doc_id`` are scored as one document.
+    the context's count in the corpus.  Any other word scores ``penalty`` times its share of all words.
+    Words are runs without ASCII white space, A-Z lower-cased.  A null text or one without words has
+    ``n_words`` 0 and a null score.  Rows that repeat a ``doc_id`` are documents of their own, and exact
+    copies predict each other.  Other columns are ignored.
+
+    Texts are worked on in blocks of about ``block_bytes``; larger blocks shuffle less and need more memory.
     """
-    pairs = word_pairs(docs)
-    pair_counts = pairs.groupBy("context", "word").agg(F.sum("n").alias("pair_count"))
-    word_counts = pairs.groupBy("word").agg(F.sum("n").alias("word_count"))
-    begins = pairs.filter(F.col("context") == int(_BEGIN)).agg(F.sum("n")).first()[0] or 1
-    total = word_counts.agg(F.sum("word_count")).first()[0] or 1
-    contexts = word_counts.select(F.col("word").alias("context"), F.col("word_count").alias("context_count"))
-    elsewhere = F.col("pair_count") - F.col("n")
-    score = F.when(elsewhere > 0, elsewhere / F.coalesce("context_count", F.lit(begins))).otherwise(
-        penalty * F.col("word_count") / total)
-    scored = (pairs.join(pair_counts, ["context", "word"]).join(word_counts, "word").join(contexts, "context", "left")
-              .groupBy("doc_id").agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * F.log(score)).alias("sum")))
-    ids, s = docs.select("doc_id").distinct().alias("d"), scored.alias("s")
-    return ids.join(s, F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")), "left").select(
-        "d.doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), (F.col("sum") / F.col("n_words")).alias("log_score"))
+
+    def score(block: pa.Table, found: pa.Table) -> pa.Table:
+        own = BlockGrams(block)
+        totals = found.sort_by("part")["totals"].combine_chunks().flatten().to_numpy()
+        of_word, of_pair = totals[own.word], totals[own.pair]
+        of_context = np.where(own.opens, totals[own.begin], np.roll(of_word, 1))
+        _, at, here = np.unique(own.document * len(own.grams) + own.pair, return_inverse=True, return_counts=True)
+        elsewhere = of_pair - here[at]
+        scores = np.where(elsewhere > 0, elsewhere / of_context, penalty * of_word / max(totals[own.any], 1))
+        n_words = np.bincount(own.document, minlength=len(block))
+        sums = np.bincount(own.document, np.log(scores), len(block))
+        return pa.table({"doc_id": block["doc_id"], "n_words": n_words,
+                         "log_score": pa.array(sums / np.maximum(n_words, 1), mask=n_words == 0)})
+
+    n_blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
+    blocks = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block"), "doc_id", "text")
+    totals = corpus_totals(gram_counts(blocks, bits=max(4, n_blocks.bit_length())))
+    return (blocks.groupBy("block").cogroup(totals.groupBy("block"))
+            .applyInArrow(score, "doc_id long, n_words long, log_score double"))
