@@ -68,7 +68,7 @@ def corpus_totals(counts: DataFrame) -> DataFrame:
     return counts.groupBy("part").applyInArrow(add_up, "part long, block long, totals array<long>")
 
 
-def backoff_scores(docs: DataFrame, penalty: float = 0.4, block_bytes: int = 4 << 20) -> DataFrame:
+def backoff_scores(docs: DataFrame, penalty: float = 0.4, block_bytes: int = 8 << 20) -> DataFrame:
     """``doc_id, n_words, log_score``: the mean natural logarithm of the words' scores, per row of ``docs``.
 
     A word that follows its context in other documents too scores the number of times it does there over
