@@ -19,6 +19,7 @@ from tillpoint.plans import (
     baskets,
     calendar,
     campaigns,
+    changes,
     customers,
     forecasts,
     incremental,
@@ -152,6 +153,8 @@ customer_revenue_pareto = _clean_report(sales.customer_revenue_pareto)
 abc_product_classes = _clean_report(sales.abc_product_classes)
 product_revenue_rank = _clean_report(sales.product_revenue_rank)
 price_history = _clean_report(sales.price_history)
+revenue_change_drivers = _clean_report(changes.revenue_change_drivers)
+price_change_effects = _clean_report(changes.price_change_effects)
 
 # -- customer reports -------------------------------------------------------
 
