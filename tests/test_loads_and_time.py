@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillpoint import runs
 from tillpoint.functions.timeparse import parse_shop_time
+from tillpoint.plans import audit, jobs
 from tillpoint.sources.tables import new_table_path, overwrite_table
 
 
@@ -22,6 +23,21 @@ def test_failed_load_keeps_the_table(spark):
     assert spark.read.parquet(path).count() == 7
 
 
+def test_funnel_of_a_load_equals_the_full_funnel(spark, sf001):
+    typed = runs.typed_raw_lines(spark, sf001)
+    stored = runs.clean_transactions(spark, sf001).count()
+    assert audit.cleaning_funnel(typed, stored).collect() == audit.cleaning_funnel(typed).collect()
+
+
+def test_other_sessions_read_marts_by_name(spark, sf001):
+    fact, marts = new_table_path(spark, "fact"), new_table_path(spark, "marts")
+    overwrite_table(runs.clean_transactions(spark, sf001), fact)
+    for _ in range(2):  # publishing again replaces
+        published = {r.object_name: r.row_count for r in jobs.build_marts(spark, fact, marts, "mart_").collect()}
+    for name in ("customer_metrics", "product_metrics", "monthly_revenue"):
+        assert spark.newSession().table(f"mart_{name}").count() == published[name] > 0
+
+
 def test_second_sixty_is_unreadable(spark):
     rows = spark.createDataFrame([("2023-01-02 10:00:60",), ("2023-01-02 10:00:59",)], "t string")
     assert [r[0] is None for r in rows.select(parse_shop_time("t")).collect()] == [True, False]
