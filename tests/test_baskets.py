@@ -29,3 +29,9 @@ def test_itemset_subsets_are_listed(spark, sf001):
             sub = items[:drop] + items[drop + 1:]
             if sub:
                 assert counts[sub] >= c
+
+
+def test_large_assortments_are_split_into_blocks(spark, sf001):
+    clean = runs.clean_transactions(spark, sf001)
+    whole, split = (sorted(map(tuple, similarity.buyer_pairs(clean, size).collect())) for size in (10_000, 7))
+    assert whole == split and whole
