@@ -34,6 +34,17 @@ def test_main_text_leaves_the_article(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_main_text_of_articles_with_names_of_other_parts():
+    text = "A first sentence, and more of it.\nA second one, which is longer, ends here."
+    body = "".join(f"<p>{x}</p>" for x in text.split("\n"))
+    rest = "<div class='comments'><article class=comment><p>Me too, I say.</p></article></div>"
+    for page in (f"<article class='post has-sidebar'>{body}{rest}</article>",
+                 f"<main><article class='post has-sidebar'>{body}</article>{rest}</main>",
+                 f"<div class='content with-sidebar'><article>{body}</article></div>{rest}",
+                 f"<div id='search-result-page'><div>{body}</div></div><div class=sidebar>More, and more.</div>"):
+        assert main_text(f"<html><body>{page}</body></html>") == text
+
+
 def test_quality_measures_equal_brute_force(spark, odd_docs, no_docs):
     def brute(text):
         text = text or ""

@@ -13,6 +13,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from math import log1p
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,30 +41,80 @@ _ASIDE_WORDS = set("ad ads advert adverts advertisement banner breadcrumb breadc
                    "cookies consent disqus footer menu nav navbar navigation newsletter notice popup promo related search "
                    "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 _ARTICLE_TAGS = {"article", "main"}
+#: Comments can be longer than the article, so only with this share of a page's text are they taken for its wrapper.
+_COMMENT_WORDS, _MOST_COMMENTS = {"comment", "comments", "disqus"}, 0.9
 
 #: Weight of text that the page marks as its article, and the share of the best score that content reaches.
 _MARKED, _THRESHOLD = 3.0, 1 / 3
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], bool, str, int]]:
-    """The blocks of a page in order: tag path, whether inside an article, text, characters of it in links."""
-    blocks, open_tags, parts, links, in_link = [], [], [], 0, False
+class Element(NamedTuple):
+    """An element of a page; ``parent`` is its parent's number, and parents come first."""
+
+    parent: int
+    tag: str
+    words: list[str]
+    marked: bool
+
+
+def _is_named_aside(element: Element) -> bool:
+    return element.tag not in {"html", "body"} and not _ASIDE_WORDS.isdisjoint(element.words)
+
+
+def discarded_elements(elements: list[Element], blocks: list[tuple[int, str, int]]) -> list[bool]:
+    """Whether each element is, or lies in, one that its names set apart from the article.
+
+    Names such as ``has-sidebar`` also stand on the article and its wrappers.  So an element stays if it is or
+    holds the page's article or, on a page that marks none, most of the text.
+    """
+    sizes = [0] * len(elements)
+    for at, text, _ in blocks:
+        sizes[at] += len(text)
+    for i in range(len(elements) - 1, 0, -1):
+        sizes[elements[i].parent] += sizes[i]
+    # The page's article: the largest marked element, or one inside it that has most of its text.
+    article = 0
+    for i, element in enumerate(elements):
+        if element.marked and sizes[i] > (sizes[article] / 2 if article and _inside(elements, i, article) else
+                                          sizes[article] if article else 0):
+            article = i
+    around = set()
+    while article:
+        around.add(article)
+        article = elements[article].parent
+    discarded = [False]
+    for i, element in enumerate(elements[1:], 1):
+        share = _MOST_COMMENTS if not _COMMENT_WORDS.isdisjoint(element.words) else 0.5
+        stays = i in around if around else sizes[i] > share * sizes[0]
+        discarded.append(discarded[element.parent] or _is_named_aside(element) and not stays)
+    return discarded
+
+
+def _inside(elements: list[Element], i: int, outer: int) -> bool:
+    while i > outer:
+        i = elements[i].parent
+    return i == outer
+
+
+def text_blocks(page: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
+    """The elements of a page, and its blocks in order: number of the element, text, characters of it in links."""
+    elements, blocks, open_tags, parts, links, in_link = [Element(0, "", [], False)], [], [], [], 0, False
     aside = article = 0
 
     def end_block() -> None:
         nonlocal links
         text = " ".join("".join(parts).split())
         if text and not aside:
-            blocks.append((tuple(name for _, name, _, _ in open_tags), article > 0, text, links))
+            blocks.append((open_tags[-1][1] if open_tags else 0, text, links))
         parts.clear()
         links = 0
 
     def close(count: int) -> None:
         nonlocal aside, article
         for _ in range(count):
-            _, _, was_aside, was_article = open_tags.pop()
+            _, number, was_aside = open_tags.pop()
             aside -= was_aside
-            article -= was_article
+            article -= elements[number].marked
 
     def add(text: str) -> None:
         nonlocal links
@@ -97,19 +148,33 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], bool, str, int]]:
                         break
             names = " ".join("".join(x) for x in _NAMES.findall(found[4])).lower()
             words = _WORD.findall(names)
-            is_aside = tag in _ASIDE_TAGS or tag == "header" and not article or (
-                tag not in {"html", "body"} and not _ASIDE_WORDS.isdisjoint(words))
-            open_tags.append((tag, ".".join([tag, *words]), is_aside, tag in _ARTICLE_TAGS or "main" in words))
+            is_aside = tag in _ASIDE_TAGS or tag == "header" and not article
+            elements.append(Element(open_tags[-1][1] if open_tags else 0, tag, words,
+                                    not aside and not is_aside and (tag in _ARTICLE_TAGS or "main" in words)))
+            open_tags.append((tag, len(elements) - 1, is_aside))
             aside += is_aside
-            article += open_tags[-1][3]
+            article += elements[-1].marked
     add(page[at:])
     end_block()
-    return blocks
+    return elements, blocks
+
+
+def _path(elements: list[Element], at: int) -> tuple[tuple[str, ...], bool]:
+    """The tags and names from the root to an element, and whether it lies in a marked one."""
+    path, marked = [], False
+    while at:
+        path.append(".".join([elements[at].tag, *elements[at].words]))
+        marked |= elements[at].marked
+        at = elements[at].parent
+    return tuple(reversed(path)), marked
 
 
 def main_text(page: str | None) -> str:
     """The article of one page, a line per block."""
-    blocks = text_blocks(page or "")
+    elements, found = text_blocks(page or "")
+    discarded = discarded_elements(elements, found)
+    places = {at: _path(elements, at) for at, _, _ in found if not discarded[at]}
+    blocks = [(*places[at], text, links) for at, text, links in found if at in places]
     sums: dict[tuple[tuple[str, ...], bool], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
     for path, marked, text, links in blocks:
         total = sums[path, marked]
