@@ -45,6 +45,16 @@ def test_main_text_of_articles_with_names_of_other_parts():
         assert main_text(f"<html><body>{page}</body></html>") == text
 
 
+def test_main_text_of_articles_with_short_blocks():
+    long = "A sentence of an article, which is long. " * 8
+    body = (f"<h1>Soup</h1><p>{long}</p><ul><li>2 eggs<li>salt</ul><div><p>{long}</p></div><table><tr><td>1<td>20</table>"
+            "<ul><li><a href=/a>Part one</a><li><a href=/b>Part two</a></ul>")
+    text = "\n".join(["Soup", long.strip(), "2 eggs", "salt", long.strip(), "1", "20", "Part one", "Part two"])
+    menu = "<div><a href=/>Home</a></div>"
+    for tag in ("article", "div"):
+        assert main_text(f"<body>{menu}<{tag}>{body}<nav>Next</nav><form>Name</form></{tag}>{menu}</body>") == text
+
+
 def test_quality_measures_equal_brute_force(spark, odd_docs, no_docs):
     def brute(text):
         text = text or ""

@@ -2,8 +2,8 @@
 
 Text length and punctuation are summed per path of tags from the root to a block of text.  Articles
 put much text and punctuation on few paths, menus and footers little on many.  Path scores are smoothed with those
-of neighbouring paths, fused with what the page itself marks as its article, and the paths near the best score
-are the content.
+of neighbouring paths and fused with what the page itself marks as its article.  The paths near the best score show
+which element holds the content, and all blocks in it are kept, short ones too.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ _ARTICLE_TAGS = {"article", "main"}
 #: Comments can be longer than the article, so only with this share of a page's text are they taken for its wrapper.
 _COMMENT_WORDS, _MOST_COMMENTS = {"comment", "comments", "disqus"}, 0.9
 
-#: Weight of text that the page marks as its article, and the share of the best score that content reaches.
+#: Weight of text that the page marks as its article, and the share of the best score that shows where content is.
 _MARKED, _THRESHOLD = 3.0, 1 / 3
 
 
@@ -169,6 +169,34 @@ def _path(elements: list[Element], at: int) -> tuple[tuple[str, ...], bool]:
     return tuple(reversed(path)), marked
 
 
+def content_elements(elements: list[Element], best: list[int]) -> list[bool] | None:
+    """Whether each element lies in the smallest one that holds all of ``best``, or in the marked one around that.
+
+    None if only the page or its body holds them all.
+    """
+    if not best:
+        return [False] * len(elements)
+    content = best[0]
+    for at in set(best):
+        while at != content:
+            if at > content:
+                at = elements[at].parent
+            else:
+                content = elements[content].parent
+    if content in best and elements[content].tag not in _CONTAINERS:
+        content = elements[content].parent
+    around = content
+    while around and not elements[around].marked:
+        around = elements[around].parent
+    content = around or content
+    if elements[content].tag in {"", "html", "body"}:
+        return None
+    inside = [False] * len(elements)
+    for i in range(content, len(elements)):
+        inside[i] = i == content or inside[elements[i].parent]
+    return inside
+
+
 def main_text(page: str | None) -> str:
     """The article of one page, a line per block."""
     elements, found = text_blocks(page or "")
@@ -190,7 +218,12 @@ def main_text(page: str | None) -> str:
         near = beside[path[:-1], marked]
         scores[path, marked] = (ratio + sum(near) / len(near)) / 2 * (_MARKED if marked else 1)
     least = max(scores.values(), default=0) * _THRESHOLD
-    return "\n".join(text for path, marked, text, _ in blocks if scores[path, marked] >= least)
+    numbers = [at for at, _, _ in found if at in places]
+    best = [i for i, (path, marked, _, _) in enumerate(blocks) if scores[path, marked] >= least]
+    inside = content_elements(elements, [numbers[i] for i in best])
+    # Content right in the page's body has no element of its own; it goes from its first to its last block.
+    whole = set(best) | {i for i, at in enumerate(numbers) if (inside[at] if inside else best[0] < i < best[-1])}
+    return "\n".join(blocks[i][2] for i in sorted(whole))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
