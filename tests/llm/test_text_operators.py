@@ -152,6 +152,15 @@ def test_license_labels(spark, odd_docs, no_docs):
     assert [(r.n_base, r.first_word, r.last_word, r.base_labels) for r in found] == [
         (2, 1, 5, "reserved"), (1, 2, 2, "cc-by"), (0, None, None, ""), (0, None, None, ""), (1, 3, 3, "gpl")]
     assert [r.labels for r in found] == ["reserved", "cc-by,cc-by-nc-4.0", "mit", "", "gpl,gpl-3.0"]
+    told_apart = {
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc-4.0",
+        "licensed under a Creative Commons Attribution 4.0 International License": "cc-by-4.0",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa-4.0",
+        "licensed under the GNU General Public License, version 2": "gpl,gpl-2.0",
+        "licensed under the GNU Lesser General Public License, version 3": "gpl",
+        "Licensed under the Apache License, Version 1.1": ""}
+    found = scan_licenses(table(spark, [(i, t, "en", "s") for i, t in enumerate(told_apart)])).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == list(told_apart.values())
     assert scan_licenses(odd_docs).filter("labels <> ''").count() == 0 == scan_licenses(no_docs).count()
 
 

@@ -20,23 +20,30 @@ from tillpoint.llm.words import LETTERS_AND_DIGITS, Words, hashed_words, text_sl
 #: Phrases that always give their label.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Notices by which licences are applied, as the licences word them or as is usual.
+_GPL = ("you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
+        "Software Foundation, either version {} of the License, or (at your option) any later version")
+#: Short and long names of the conditions that Creative Commons licences add to attribution.
+_CC_CONDITIONS = {"": "", "-nc": "-NonCommercial", "-sa": "-ShareAlike", "-nd": "-NoDerivatives",
+                  "-nc-sa": "-NonCommercial-ShareAlike", "-nc-nd": "-NonCommercial-NoDerivatives"}
+
+#: Notices by which licences are applied, as the licences word them or as is usual, and the words that tell a notice
+#: from those of other versions and variants: of each group one phrase must stand in the document without a gap.
 NOTICES = [
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0", [["license version 2 0", "license 2 0", "license v2 0"]]),
     ("apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the "
-                   "License at http://www.apache.org/licenses/LICENSE-2.0"),
+                   "License at http://www.apache.org/licenses/LICENSE-2.0", [["license 2 0"]]),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-            "that the following conditions are met"),
-    ("cc-by-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0"),
-    ("gpl-3.0", "licensed under the GNU General Public License, version 3"),
-    ("gpl-3.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
-                "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
-    ("mit", "Released under the MIT License"),
+            "that the following conditions are met", []),
+    *((f"cc-by{short}-4.0", f"licensed under a Creative Commons Attribution{long} 4.0 International License",
+       [[f"attribution{long} 4.0", f"attribution{long} International 4.0"]]) for short, long in _CC_CONDITIONS.items()),
+    *((f"cc-by{short}-4.0", f"Licensed under CC BY{short} 4.0", [[f"by{short} 4.0"]]) for short in _CC_CONDITIONS),
+    *((f"gpl-{n}.0", text.format(n), [["gnu general public license"], [f"version {n}", f"v{n}", f"license {n}"]])
+      for n in (1, 2, 3) for text in ("licensed under the GNU General Public License, version {}", _GPL)),
+    ("mit", "Released under the MIT License", []),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the Software), to deal in the Software without restriction"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+            "documentation files (the Software), to deal in the Software without restriction", []),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+     [["license v 2 0", "license version 2 0", "license 2 0"]]),
 ]
 
 
@@ -104,26 +111,32 @@ def matching_statistics(words: list[int], automaton: Automaton) -> Iterator[tupl
 
 
 def covered_shares(words: list[int], automaton: Automaton, texts: list[list[int]], least_run: int,
-                   most_gap: int) -> dict[int, float]:
-    """Per licence text the largest share of its words that one chain of long runs covers.
+                   most_gap: int) -> dict[tuple[int, int], tuple[float, int]]:
+    """Per licence text and first word of a chain of long runs: the share of the text it covers, and its last word.
 
     Runs have at least ``least_run`` words.  A chain goes forward in the document and in the licence text, with at
     most ``most_gap`` foreign words in between.
     """
     found = list(matching_statistics(words, automaton))
-    chains: dict[int, tuple[int, int, int]] = {}
-    best: dict[int, float] = defaultdict(float)
+    chains: dict[int, tuple[int, int, int, int]] = {}
+    shares: dict[tuple[int, int], tuple[float, int]] = {}
     for i, (length, at) in enumerate(found):
         if length < least_run or i + 1 < len(found) and found[i + 1][0] > length:
             continue  # too short, or not yet at its end
         for text, end in automaton.ends[at]:
-            last_word, last_end, covered = chains.get(text, (-1, -1, 0))
+            last_word, last_end, covered, first = chains.get(text, (-1, -1, 0, 0))
             new = min(length, end - last_end, i - last_word)
             if new <= 0 or last_word < 0 or i - length - last_word > most_gap:
-                new, covered = length, 0
-            chains[text] = (i, end, covered + new)
-            best[text] = max(best[text], (covered + new) / len(texts[text]))
-    return best
+                new, covered, first = length, 0, i - length + 1
+            chains[text] = (i, end, covered + new, first)
+            shares[text, first] = ((covered + new) / len(texts[text]), i)
+    return shares
+
+
+def holds_one_of_each(words: list[int], groups: list[list[list[int]]]) -> bool:
+    """Whether of each group of phrases one stands in ``words``."""
+    return all(any(words[i:i + len(phrase)] == phrase for phrase in group for i in range(len(words) - len(phrase) + 1))
+               for group in groups)
 
 
 def _text_hashes(texts: list[str]) -> list[list[int]]:
@@ -148,11 +161,13 @@ def scan_licenses(docs: DataFrame, least_share: float = 0.75, least_run: int = 3
 
     Words are runs of ASCII letters and digits and of all characters beyond ASCII, A-Z lower-cased.  ``n_base`` counts the places of
     the fixed phrases, ``first_word`` and ``last_word`` are the first and last place (words from 0), ``base_labels``
-    their labels.  ``labels`` adds the licences of which one chain of runs covers ``least_share``; ``score`` is
+    their labels.  ``labels`` adds the licences of which one chain of runs covers ``least_share``
+    and has the words that tell the licence from its versions and variants; ``score`` is
     the largest share covered of any.  Null or empty text has no words and no labels.
     """
-    phrases, texts = _text_hashes(list(PHRASES)), _text_hashes([text for _, text in NOTICES])
-    names, automaton = [name for name, _ in NOTICES], build_automaton(texts)
+    phrases, texts = _text_hashes(list(PHRASES)), _text_hashes([text for _, text, _ in NOTICES])
+    names, automaton = [name for name, _, _ in NOTICES], build_automaton(texts)
+    required = [[_text_hashes(group) for group in groups] for _, _, groups in NOTICES]
     vocabulary = np.unique(np.array([w for text in texts for w in text], np.uint64))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,9 +190,11 @@ def scan_licenses(docs: DataFrame, least_share: float = 0.75, least_run: int = 3
                 scores = np.zeros(n)
                 for d in np.unique(words.document[np.flatnonzero(hits)]).tolist():
                     own = slice(begin[d], begin[d + 1])
-                    shares = covered_shares(words.hashes[own].tolist(), automaton, texts, least_run, most_gap)
-                    labels[d] = {names[text] for text, share in shares.items() if share >= least_share}
-                    scores[d] = max(shares.values(), default=0.0)
+                    text_words = words.hashes[own].tolist()
+                    shares = covered_shares(text_words, automaton, texts, least_run, most_gap)
+                    labels[d] = {names[text] for (text, first), (share, last) in shares.items() if share >= least_share
+                                 and holds_one_of_each(text_words[first:last + 1 + most_gap], required[text])}
+                    scores[d] = max((share for share, _ in shares.values()), default=0.0)
                 joined = lambda x: ",".join(sorted(x))
                 yield pa.record_batch({
                     "doc_id": rows.column("doc_id"), "n_words": pa.array(np.diff(begin), pa.int64()),
