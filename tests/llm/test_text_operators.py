@@ -179,4 +179,9 @@ def test_mix_meets_its_targets(spark, odd_docs, no_docs):
     assert max(free.values()) - min(free.values()) < 1e-6
     again = mix_sources(table(spark, rows[::-1]), [5, 2, 1]).select("doc_id", "copies").collect()
     assert sorted(again) == sorted((r.doc_id, r.copies) for r in found)
+    long = [(i, " ".join(["w"] * (150 if i % 13 == 0 else 9)), "en", f"s{i % 10}") for i in range(1200)]
+    sums = Counter()
+    for r in mix_sources(table(spark, long), [5, 2, 1]).select("*", "row.source").collect():
+        sums[r.source, r.target] += r.size * r.copies
+    assert len(sums) == 10 and all(abs(taken - aim) <= 5 for (_, aim), taken in sums.items())
     assert mix_sources(odd_docs, [5, 2, 1]).count() == odd_docs.count() and mix_sources(no_docs, [1]).count() == 0

@@ -48,42 +48,65 @@ def source_targets(sized: DataFrame, weights: list[float], share: float, most: f
                          F.least(cap, F.coalesce(F.col("level") * F.col("weight"), cap)).alias("target"))
 
 
+def _place() -> Column:
+    """A document's place in its source: the range of its rank, then the rank."""
+    return F.struct(rank_range().alias("range"), F.col("rank"))
+
+
+def is_taken() -> Column:
+    """Whether the sample has a document: one of its source's ``runs`` goes over its place and has room for its size."""
+    return F.exists("runs", lambda run: (_place() > run["after"]) & (_place() <= run["end"]) & (F.col("size") <= run["most"]))
+
+
 def sampling_plan(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source the whole copies of every document and where the sample of further copies ends.
+    """Per source the whole copies of every document and which documents the sample of further copies has.
 
-    ``sized`` has ``source, size, uniform, rank``.  ``last`` is the highest rank in the sample; ``filler`` is the
-    rank of one more document whose size fits best what is then missing from the target, if it helps.
+    ``sized`` has ``source, size, uniform, rank``.  The sample goes down the ranks and passes over documents larger
+    than what is missing from the target.  Each of the ``runs`` leads to the next such document, for all sources at once.
+    ``filler`` is the rank of one more document whose size fits best what is missing in the end, if it helps.
     """
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    plan = (targets.withColumn("copies", F.floor(ratio).cast("long"))
-            .withColumn("missing", F.col("target") - F.col("copies") * F.col("source_size")))
-    ranked = sized.withColumn("range", rank_range())
-    ranges = ranked.groupBy("source", "range").agg(F.sum("size").alias("words"))
     same_source = lambda other: F.col("s.source").eqNullSafe(F.col(f"{other}.source"))
+    # A null rank comes before all others.
+    before = lambda number: F.struct(number.cast("int").alias("range"), F.lit(None).cast(sized.schema["rank"].dataType).alias("rank"))
+    run_type = "array<struct<after:{0},end:{0},most:double>>".format(
+        f"struct<range:int,rank:{sized.schema['rank'].dataType.simpleString()}>")
+    plan = (targets.withColumn("copies", F.floor(ratio).cast("long"))
+            .withColumn("gap", (F.col("target") - F.col("copies") * F.col("source_size")).cast("double"))
+            .withColumn("after", before(F.lit(-1))).withColumn("runs", F.array().cast(run_type))
+            .withColumn("going", F.col("gap") > 0)).checkpoint()
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("range"))
-    reached = (ranges.withColumn("upto", upto).alias("s").join(plan.alias("p"), same_source("p"))
-               .filter("s.upto > p.missing").groupBy("s.source")
-               .agg(F.min("range").alias("end_range"), F.min_by(F.col("upto") - F.col("words"), "range").alias("whole")))
-    plan = (plan.alias("s").join(reached.alias("r"), same_source("r"), "left")
-            .select("s.*", F.when(F.col("missing") > 0, F.coalesce("end_range", F.lit(_RANGES))).otherwise(-1).alias("end_range"),
-                    F.coalesce("whole", "source_size").alias("whole"))).checkpoint()
-    rows = join_small(ranked.alias("s"), plan.alias("p"), same_source("p")).select(
-        "s.*", "missing", "end_range", "whole")
-    at_end = (rows.filter("range = end_range")
-              .withColumn("upto", F.col("whole") + F.sum("size").over(
-                  Window.partitionBy("source").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)))
-              .filter("upto <= missing").groupBy("source")
-              .agg(F.max("rank").alias("last"), F.max("upto").alias("upto")))
-    plan = (plan.alias("s").join(at_end.alias("e"), same_source("e"), "left")
-            .select("s.*", "last", (F.col("missing") - F.coalesce("upto", "whole")).alias("gap"))).checkpoint()
-    left_over = join_small(ranked.alias("s"), plan.alias("p"), same_source("p")).filter(
-        "range > end_range or (range = end_range and (last is null or rank > last))")
+    while not plan.filter("going").isEmpty():
+        going = plan.filter("going").select("source", "gap", "after")
+        fitting = (join_small(sized.alias("s"), going.alias("p"), same_source("p"))
+                   .filter((F.col("size") <= F.col("gap")) & (_place() > F.col("after")))
+                   .select("s.source", "size", "rank", "gap", rank_range().alias("range")))
+        ranges = (fitting.groupBy("source", "range").agg(F.sum("size").alias("words"), F.first("gap").alias("gap"))
+                  .withColumn("upto", upto))
+        over = F.col("upto") > F.col("gap")
+        reached = (ranges.groupBy("source").agg(
+            F.min(F.when(over, F.col("range"))).alias("end_range"),
+            F.coalesce(F.max(F.when(~over, F.col("upto"))), F.lit(0)).alias("whole"))).checkpoint()
+        at_end = (join_small(fitting.alias("s"), reached.alias("r"), same_source("r") & (F.col("range") == F.col("end_range")))
+                  .select("s.*", "whole")
+                  .withColumn("upto", F.col("whole") + F.sum("size").over(
+                      Window.partitionBy("source").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)))
+                  .filter("upto <= gap").groupBy("source").agg(F.max("rank").alias("last"), F.max("upto").alias("upto")))
+        end = F.when(F.col("last").isNull(), before(F.coalesce("end_range", F.lit(_RANGES)))).otherwise(
+            F.struct(F.col("end_range").alias("range"), F.col("last").alias("rank")))
+        run = F.array(F.struct(F.col("after"), F.col("end"), F.col("gap").alias("most"))).cast(run_type)
+        plan = (plan.alias("s").join(reached.alias("r"), same_source("r"), "left").join(at_end.alias("e"), same_source("e"), "left")
+                .select("s.*", "end_range", "last", F.coalesce("upto", "whole", F.lit(0)).alias("added"), end.alias("end"))
+                .select("source", "source_size", "target", "copies", (F.col("gap") - F.col("added")).alias("gap"),
+                        F.when(F.col("going"), F.col("end")).otherwise(F.col("after")).alias("after"),
+                        F.when(F.col("going"), F.concat("runs", run)).otherwise(F.col("runs")).alias("runs"),
+                        (F.col("going") & F.col("end_range").isNotNull()).alias("going"))).checkpoint()
+    left_over = join_small(sized.alias("s"), plan.select("source", "gap", "runs").alias("p"), same_source("p")).filter(~is_taken())
     off = F.abs(F.col("size") - F.col("gap"))
     filler = (left_over.filter(off < F.col("gap")).groupBy("s.source")
               .agg(F.min(F.struct(off, F.col("rank"))).alias("best")))
     return (plan.alias("s").join(filler.alias("f"), same_source("f"), "left")
-            .select("s.source", "source_size", "target", "copies", "end_range", "last",
-                    F.col("best.rank").alias("filler"))).checkpoint()
+            .select("s.source", "source_size", "target", "copies", "runs", F.col("best.rank").alias("filler"))).checkpoint()
 
 
 def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0,
@@ -94,7 +117,7 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
 
     A source whose target is r times its size takes every document floor(r) times for certain; for the
     rest, documents are ranked by Pareto's rule, a random number's odds over the odds of inclusion, and
-    taken in that order until the target is met in words.  Sizes are numbers of words.  The random numbers
+    taken in that order, without those larger than what is missing, until the target is met in words.  Sizes are numbers of words.  The random numbers
     are hashes of ``doc_id`` and text, so reruns and retries agree.
 
     No document is taken more than ``ceil(most)`` times.  Null or empty text has size 0.  Rows alike in
@@ -116,7 +139,5 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     plan = sampling_plan(ranked(by_source(sized, targets)).select("d.source", "size", "uniform", "rank"), targets)
     mixed = ranked(by_source(docs.select(
         F.struct("*").alias("row"), "doc_id", "source", n_words().alias("size"), uniform.alias("uniform")), plan))
-    further = ((rank_range() < F.col("end_range"))
-               | F.coalesce((rank_range() == F.col("end_range")) & (F.col("rank") <= F.col("last")), F.lit(False))
-               | F.coalesce(F.col("rank") == F.col("filler"), F.lit(False)))
+    further = is_taken() | F.coalesce(F.col("rank") == F.col("filler"), F.lit(False))
     return mixed.select("row", "d.doc_id", "size", "source_size", "target", (F.col("copies") + further.cast("long")).alias("copies"))
