@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.llm import (decontamination, language_id, license_scan, line_dedup, lm_scoring, main_text, mixing,
-                           near_dedup, quality_rules, token_store)
+from tillpoint.llm import (collocations, decontamination, language_id, lexical_search, license_scan, line_dedup,
+                           lm_scoring, main_text, mixing, near_dedup, quality_rules, repeated_passages, token_store)
 from tillpoint.sources.tables import new_table_path
 
 #: Weights of the sources in the training mix, taken in turn.
@@ -83,3 +83,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes."""
     mix = mixing.mix_sources(_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
     return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in passages of 35 words or more that occur elsewhere, and a digest of the rest."""
+    kept = repeated_passages.remove_repeated_passages(_table(spark, data_dir, "documents"), length=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_per_benchmark_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that best match each benchmark item."""
+    return lexical_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), top=50)
+
+
+def phrases_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that hold together best."""
+    return collocations.mine_collocations(_table(spark, data_dir, "documents"), longest=5, least=100, top=2000)

@@ -89,25 +89,54 @@ def _powers_of(base: int, n: int) -> np.ndarray:
     return known
 
 
-def hashed_words(data: np.ndarray, offsets: np.ndarray, rule: ByteRule) -> Words:
-    """Find and hash the words of the documents that ``offsets`` cuts ``data`` into."""
-    n = len(data)
-    if not n:
+def _whole_words(data: np.ndarray, rule: ByteRule, most_bytes: int) -> Iterator[tuple[int, int]]:
+    """Cut ``data`` into runs of about ``most_bytes`` that do not end inside a word."""
+    begin = 0
+    while begin < len(data):
+        end = min(begin + most_bytes, len(data))
+        while end < len(data) and rule.in_word[data[end]]:
+            gaps = np.flatnonzero(~rule.in_word[data[end:end + (1 << 16)]])
+            end = min(end + (int(gaps[0]) if len(gaps) else 1 << 16), len(data))
+        yield begin, end
+        begin = end
+
+
+def hashed_words(data: np.ndarray, offsets: np.ndarray, rule: ByteRule, most_bytes: int = 1 << 22) -> Words:
+    """Find and hash the words of the documents that ``offsets`` cuts ``data`` into.
+
+    A long text is worked through in runs of about ``most_bytes``, so it takes memory for its words only.
+    """
+    found = []
+    for begin, stop in _whole_words(data, rule, most_bytes):
+        run, n = data[begin:stop], stop - begin
+        inside = rule.in_word[run]
+        opens = np.zeros(n + 1, bool)
+        opens[offsets[np.searchsorted(offsets, begin):np.searchsorted(offsets, stop, "right")] - begin] = True
+        before = np.concatenate(([False], inside[:-1]))
+        start = np.flatnonzero(inside & (~before | opens[:-1]))
+        after = np.concatenate((inside[1:], [False]))
+        end = np.flatnonzero(inside & (~after | opens[1:])) + 1
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(rule.value[run] * _powers_of(_BASE, n)[:n], out=sums[1:])
+        hashes = mixed((sums[end] - sums[start]) * _powers_of(_INVERSE, n)[start])
+        found.append((hashes, start + begin, end + begin))
+    if not found:
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), none, none, none)
-    inside = rule.in_word[data]
-    opens = np.zeros(n + 1, bool)
-    opens[offsets] = True
-    before = np.concatenate(([False], inside[:-1]))
-    start = np.flatnonzero(inside & (~before | opens[:-1]))
-    after = np.concatenate((inside[1:], [False]))
-    end = np.flatnonzero(inside & (~after | opens[1:])) + 1
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(rule.value[data] * _powers_of(_BASE, n)[:n], out=sums[1:])
-    hashes = mixed((sums[end] - sums[start]) * _powers_of(_INVERSE, n)[start])
+    hashes, start, end = found[0] if len(found) == 1 else map(np.concatenate, zip(*found))
     return Words(hashes, np.searchsorted(offsets, start, "right") - 1, start, end)
 
 
+def runs_of_words(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all runs of ``width`` neighbours in ``hashes``, at the same cost for every width."""
+    n = len(hashes)
+    if n < width:
+        return np.zeros(0, np.uint64)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(hashes * _powers_of(_BASE, n)[:n], out=sums[1:])
+    return mixed((sums[width:] - sums[:-width]) * _powers_of(_INVERSE, n)[:n - width + 1] + np.uint64(width))
+
+
 def _folded(hashes: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
     total = np.full(len(first), width, np.uint64)
     for i in range(width):
