@@ -15,7 +15,7 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -27,8 +27,14 @@ from pyspark.sql import functions as F
 from tillpoint.llm.words import text_slices
 
 _DIRECTORY_STEP = 512
-#: Byte-level BPE never joins text across a space that a visible character follows.
-_WORD_BREAK = re.compile(r" (?=[\w!-~])")
+_LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: A space that white space or the end follows.  At all other spaces a byte-level BPE starts a new word.
+_LOOSE_SPACE = re.compile(r" (?=\s|\Z)")
+_WORD_BREAK = re.compile(r" (?=\S)")
+#: A run of letters that another ASCII character ends, a line end between a word and a letter, or all up to one.
+_LINE = rf"(?<=\S)\n(?=[{_LATIN}])"
+_PART = re.compile(rf" ?[{_LATIN}]+(?![{_LATIN}])(?=[\0-\x7f]|\Z)|{_LINE}| ?(?:(?!{_LINE}).)+(?:{_LINE})?", re.DOTALL)
+_LETTERS = re.compile(rf" ?[{_LATIN}]+")
 _SEGMENT = ("doc_ids array<long>, lengths array<long>, n_ids long, "
             "levels array<struct<chunks: binary, more: binary, ranks: binary>>")
 
@@ -76,31 +82,82 @@ def id_at(levels: list[dict[str, bytes]], position: int) -> int:
     raise ValueError("the last level goes on")
 
 
+class Memory(dict):
+    """What ``compute`` gives for a key, kept for the keys used last: ``size`` of them at least, twice as many at most."""
+
+    def __init__(self, compute: Callable[[str], bytes], size: int) -> None:
+        self.compute, self.size, self.older = compute, size, {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class Encoder:
-    """Text to ids with a byte-level BPE file; the ids of up to ``remembered`` words stay in memory, at about 200 bytes each."""
+    """Text to ids with a byte-level BPE file that has no normaliser and cuts text into words as GPT-2 does.
 
-    def __init__(self, path: str, remembered: int = 1_000_000):
+    The ids of the last ``remembered`` words or more stay in memory, at about 200 bytes each.  A new run of letters
+    goes to the tokenizer's model at once, which is several times faster than encoding it as a text.
+    """
+
+    def __init__(self, path: str, remembered: int = 500_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # the name of a special token in a text is text
-        self.remembered, self.known = remembered, {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
+        self.model = self.tokenizer.model
+        self.names = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # The visible character that stands for each byte, as the library writes it.
+        bytes_of = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.visible = {ord(c): bytes_of.pre_tokenize_str(c)[0][0][-1] for c in map(chr, range(128))}
+        for c in map(chr, range(128, 256)):  # two bytes in UTF-8, whose second one is 0x80 to 0xBF
+            first, second = bytes_of.pre_tokenize_str(c)[0][0]
+            lead, follow = c.encode()
+            self.visible[lead], self.visible[follow] = first, second
+        self.space = self.visible[ord(" ")]
+        self.after_space = Memory(self._after_space, remembered)
+        self.parts = Memory(self._ids, remembered // 4)
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _letters(self, shown: str) -> bytes:
+        return array("I", [token.id for token in self.model.tokenize(shown)]).tobytes()
+
+    def _ids(self, part: str) -> bytes:
+        if not _LETTERS.fullmatch(part):
+            return self._whole(part)
+        return self._letters(part.encode().decode("latin-1").translate(self.visible))
+
+    def _after_space(self, word: str) -> bytes:
+        if word.isascii():
+            if word.isalpha():
+                return self._letters(self.space + word)
+            if word[:-1].isalpha() and not word[-1].isspace():
+                return self.after_space[word[:-1]] + self.parts[word[-1]]
+        return self._joined(f" {word}")
+
+    def _joined(self, text: str) -> bytes:
+        parts = _PART.findall(text)
+        if len(parts) == 1:
+            return self._ids(text)
+        return b"".join([self.after_space[p[1:]] if p[0] == " " and len(p) > 1 else self.parts[p] for p in parts])
+
+    def _encode(self, text: str) -> bytes:
+        if any(name in text for name in self.names):
+            return self._whole(text)
+        words = (_WORD_BREAK.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")) if text else [""]
+        return self._joined(words[0]) + b"".join(map(self.after_space.__getitem__, words[1:]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        pieces = [_WORD_BREAK.split(text) for text in texts]
-        first = self._ids([p[0] for p in pieces])
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        new = list({x for p in pieces for x in p[1:]}.difference(self.known))
-        self.known.update(zip(new, self._ids([f" {x}" for x in new])))
-        known = self.known.__getitem__
-        return [a + b"".join(map(known, p[1:])) for a, p in zip(first, pieces)]
+        return [self._encode(text) for text in texts]
 
 
 @cache
