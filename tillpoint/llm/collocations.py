@@ -13,6 +13,7 @@ falls to the threshold like any other rare phrase.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,109 +21,105 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.llm.key_filter import key_filter, may_hold
-from tillpoint.llm.words import byte_rule, hashed_words, text_slices
+from tillpoint.llm.words import Words, byte_rule, hashed_words, text_slices
 
 _PIECE_ENDS = [ord(c) for c in ".,;:!?\n\x0b\x0c\r"]
 _WORDS = byte_rule({0x20, 0x09, *_PIECE_ENDS}, fold_case=True)
 _ENDS_PIECE = np.isin(np.arange(256), _PIECE_ENDS)
 #: Words whose language is unknown belong to this one.
 UNDETERMINED = "und"
-_MOST_PENDING = 1 << 21
+#: Phrases that a task gathers before it adds up equal ones and sends them on, a part at a time.
+_GATHERED, _SENT = 1 << 20, 1 << 16
 
 
-def _joined(head: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """The key of a phrase from the key of all words but the last, and the last word's hash."""
-    return (head << np.uint64(21) | head >> np.uint64(43)) ^ last
+class Phrases(NamedTuple):
+    """The runs of ``length`` words in some documents, one for each first word, with a hash of words and language."""
 
+    length: int
+    whole: np.ndarray
+    """Whether all words stand in one piece of one document."""
+    keys: np.ndarray
 
-def _joined_column() -> F.Column:
-    """:func:`_joined` as a column over ``head`` and ``last``."""
-    return F.shiftleft("head", 21).bitwiseOR(F.shiftrightunsigned("head", 43)).bitwiseXOR(F.col("last"))
+    def named(self, chosen: np.ndarray) -> np.ndarray:
+        """The chosen keys with the length in their last three bits."""
+        return self.keys[chosen] >> np.uint64(3) << np.uint64(3) | np.uint64(self.length)
 
 
-def _pieces(words, data: np.ndarray) -> np.ndarray:
-    """Per word the number of its piece; neighbours in one piece share it."""
+def _phrases(words: Words, data: np.ndarray, lang_keys: pa.Array, longest: int) -> Iterator[Phrases]:
+    """All phrases of 1 to ``longest`` words, by length."""
+    if not len(words.hashes):
+        return
     ends = np.concatenate(([0], np.cumsum(_ENDS_PIECE[data], dtype=np.int32)))
     new = (ends[words.start[1:]] != ends[words.end[:-1]]) | (words.document[1:] != words.document[:-1])
-    return np.concatenate(([0], np.cumsum(new)))
+    piece = np.concatenate(([0], np.cumsum(new)))
+    keys = words.hashes ^ lang_keys.to_numpy().view(np.uint64)[words.document]
+    yield Phrases(1, np.ones(len(keys), bool), keys)
+    for length in range(2, min(longest, len(keys)) + 1):
+        head = keys[:-1]
+        keys = (head << np.uint64(21) | head >> np.uint64(43)) ^ words.hashes[length - 1:]
+        yield Phrases(length, piece[:1 - length] == piece[length - 1:], keys)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """``lang, word, hash, key, n``: every word of every language with the number of its occurrences."""
+    """``lang, key, n``: every word of every language with the number of its occurrences."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
                 words = hashed_words(data, offsets, _WORDS)
-                keys = words.hashes ^ rows.column("lang_key").to_numpy().view(np.uint64)[words.document]
-                keys, first, n = np.unique(keys, return_index=True, return_counts=True)
-                whole = data.tobytes()
-                texts = [whole[a:b].lower() for a, b in zip(words.start[first].tolist(), words.end[first].tolist())]
-                yield pa.record_batch({
-                    "lang": rows.column("lang").take(pa.array(words.document[first])),
-                    "word": pa.array(texts, pa.binary()).cast(pa.string()),
-                    "hash": pa.array(words.hashes[first].view(np.int64)), "key": pa.array(keys.view(np.int64)),
-                    "n": pa.array(n, pa.int64())})
+                for found in _phrases(words, data, rows.column("lang_key"), 1):
+                    keys, first, n = np.unique(found.named(found.whole), return_index=True, return_counts=True)
+                    yield pa.record_batch({"lang": rows.column("lang").take(pa.array(words.document[first])),
+                                           "key": pa.array(keys.view(np.int64)), "n": pa.array(n, pa.int64())})
 
-    counted = docs.mapInArrow(count, "lang string, word string, hash long, key long, n long")
-    return counted.groupBy("lang", "word", "hash", "key").agg(F.sum("n").alias("n"))
+    counted = docs.mapInArrow(count, "lang string, key long, n long")
+    return counted.groupBy("lang", "key").agg(F.sum("n").alias("n"))
 
 
 def phrase_counts(docs: DataFrame, longest: int, known: np.ndarray, before: np.ndarray | None = None,
                   extend: bool = False) -> DataFrame:
-    """``length, head, last, n`` of the phrases whose two shorter parts are both ``known``.
+    """``key, n`` of the phrases whose two shorter parts are both ``known``.
 
     Phrases whose parts were both known ``before`` are left out, as an earlier pass has counted them.  With
     ``extend`` a phrase that is counted also counts as known for the longer ones.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((known, before))
+    shared = docs.sparkSession.sparkContext.broadcast((known, before))
 
-    def due(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def due(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         known, before = shared.value
-        words = hashed_words(data, offsets, _WORDS)
-        if not len(words.hashes):
-            return
-        piece = _pieces(words, data)
-        keys = words.hashes ^ rows.column("lang_key").to_numpy().view(np.uint64)[words.document]
-        now = may_hold(known, keys)
-        old = np.zeros(len(keys), bool) if before is None else may_hold(before, keys)
-        for length in range(2, longest + 1):
-            if len(keys) < 2:
-                return
-            whole = piece[:1 - length] == piece[length - 1:]
-            head, last = keys[:-1], words.hashes[length - 1:]
-            counted = whole & now[:-1] & now[1:] & ~(old[:-1] & old[1:])
-            keys = _joined(head, last)
-            yield np.full(np.count_nonzero(counted), length, np.int8), keys[counted], head[counted], last[counted]
-            now = whole & (may_hold(known, keys) | counted if extend else may_hold(known, keys))
-            old = whole & may_hold(before, keys) if before is not None else np.zeros(len(keys), bool)
-
-    def added_up(pending: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        length, keys, head, last = map(np.concatenate, zip(*pending))
-        _, first, n = np.unique(keys, return_index=True, return_counts=True)
-        return pa.record_batch({"length": pa.array(length[first]), "head": pa.array(head[first].view(np.int64)),
-                                "last": pa.array(last[first].view(np.int64)), "n": pa.array(n, pa.int64())})
+        now = old = None
+        for found in _phrases(hashed_words(data, offsets, _WORDS), data, rows.column("lang_key"), longest):
+            here = found.whole & may_hold(known, found.keys)
+            if now is not None:
+                counted = found.whole & now[:-1] & now[1:]
+                if before is not None:
+                    counted &= ~(old[:-1] & old[1:])
+                yield found.named(counted)
+                here = here | counted if extend else here
+            now, old = here, None if before is None else found.whole & may_hold(before, found.keys)
+
+    def added_up(gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        keys, n = np.unique(np.concatenate(gathered), return_counts=True)
+        gathered.clear()
+        for begin in range(0, len(keys), _SENT):
+            yield pa.record_batch({"key": pa.array(keys[begin:begin + _SENT].view(np.int64)),
+                                   "n": pa.array(n[begin:begin + _SENT], pa.int64())})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
+        gathered = []
         for batch in batches:
             for part in text_slices(batch, "text"):
-                for found in due(*part):
-                    pending.append(found)
-                    size += len(found[0])
-                if size > _MOST_PENDING:
-                    yield added_up(pending)
-                    pending, size = [], 0
-        if pending:
-            yield added_up(pending)
+                gathered += due(*part)
+                if sum(map(len, gathered)) > _GATHERED:
+                    yield from added_up(gathered)
+        if gathered:
+            yield from added_up(gathered)
 
-    counted = docs.mapInArrow(count, "length byte, head long, last long, n long")
-    return counted.groupBy("length", "head", "last").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, words: DataFrame, longest: int, least: int, sample: float) -> DataFrame:
-    """``length, head, last, key, n`` of all phrases of 2 to ``longest`` words that occur ``least`` times or more.
+    """``key, n`` of all phrases of 2 to ``longest`` words that occur ``least`` times or more.
 
     ``words`` holds the frequent words.  The sample's threshold is half of what ``least`` means in it, which keeps
     most phrases of about ``least`` occurrences among the proposed ones.
@@ -130,30 +127,37 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, longest: int, least: int
     known = key_filter(words, "key")
     proposed = (phrase_counts(docs.filter(F.rand(7) < sample), longest, known, extend=True)
                 .filter(F.col("n") >= max(2, int(least * sample / 2))))
-    known = known | key_filter(proposed.select(_joined_column().alias("key")), "key")
-
-    def counted(**how) -> DataFrame:
-        return (phrase_counts(docs, longest, **how).filter(F.col("n") >= least)
-                .withColumn("key", _joined_column()).checkpoint())
-
-    found = counted(known=known)
-    failed = key_filter(found.filter(F.col("length") < longest), "key") & ~known
+    known = known | key_filter(proposed, "key")
+    found = phrase_counts(docs, longest, known).filter(F.col("n") >= least).checkpoint()
+    failed = key_filter(found.filter(F.col("key").bitwiseAND(F.lit(7)) < longest), "key") & ~known
     if failed.any():
-        found = found.union(counted(known=known | failed, before=known, extend=True))
+        missed = phrase_counts(docs, longest, known | failed, before=known, extend=True)
+        found = found.union(missed.filter(F.col("n") >= least).checkpoint())
     return found
 
 
-def named_phrases(found: DataFrame, words: DataFrame, longest: int) -> DataFrame:
-    """``lang, words, n``: the phrases as arrays of words, single ones included."""
-    last = words.select("lang", F.col("hash").alias("last"), "word")
-    named = words.select("lang", F.array("word").alias("words"), "n", "key")
-    every = named
-    for length in range(2, longest + 1):
-        heads = named.select("lang", F.col("words").alias("before"), F.col("key").alias("head"))
-        named = (found.filter(F.col("length") == length).join(heads, "head").join(last, ["lang", "last"])
-                 .select("lang", F.concat("before", F.array("word")).alias("words"), "n", "key"))
-        every = every.union(named)
-    return every.drop("key").checkpoint()
+def phrase_texts(docs: DataFrame, keys: DataFrame, longest: int) -> DataFrame:
+    """``key, lang, words`` of the phrases with the given keys."""
+    shared = docs.sparkSession.sparkContext.broadcast(key_filter(keys, "key"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.uint64)  # what this task has sent lately
+        for batch in batches:
+            for rows, data, offsets in text_slices(batch, "text"):
+                words, whole = hashed_words(data, offsets, _WORDS), data.tobytes()
+                for found in _phrases(words, data, rows.column("lang_key"), longest):
+                    at = np.flatnonzero(found.whole & may_hold(shared.value, found.keys))
+                    new, first = np.unique(found.named(at), return_index=True)
+                    fresh = ~np.isin(new, seen)
+                    new, at = new[fresh], at[first[fresh]]
+                    seen = np.concatenate((seen if len(seen) < _GATHERED else seen[:0], new))
+                    ends = words.end[at + found.length - 1].tolist()
+                    texts = [whole[a:b].lower().decode().replace("\t", " ").split(" ") for a, b in zip(words.start[at].tolist(), ends)]
+                    yield pa.record_batch({"key": pa.array(new.view(np.int64)),
+                                           "lang": rows.column("lang").take(pa.array(words.document[at])),
+                                           "words": pa.array([[w for w in t if w] for t in texts], pa.list_(pa.string()))})
+
+    return docs.mapInArrow(read, "key long, lang string, words array<string>").distinct()
 
 
 def mine_collocations(docs: DataFrame, longest: int = 5, least: int = 100, top: int | None = None,
@@ -164,7 +168,7 @@ def mine_collocations(docs: DataFrame, longest: int = 5, least: int = 100, top:
     lower-cased.  A candidate has 2 to ``longest`` words and stands ``a >= least`` times inside pieces.  Cut in two,
     its parts stand ``l`` and ``r`` times, and with ``n`` words in the language it scores ``floor(1000 * a * n / (l * r))``.
     The cut with the lowest score counts, the leftmost of equals.  A candidate that stands in a longer one just as
-    often is left out.  Ranks go by falling score, falling ``a`` and rising phrase; ``top`` keeps the first ones.
+    often is left out.  ``longest`` is 7 at most.  Ranks go by falling score, falling ``a`` and rising phrase; ``top`` keeps the first ones.
 
     A null ``lang`` counts as ``und``, a null or empty text has no words, and repeated rows count each time.  Other
     columns are ignored.
@@ -173,8 +177,9 @@ def mine_collocations(docs: DataFrame, longest: int = 5, least: int = 100, top:
     docs = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("lang_key"), "text")
     counts = word_counts(docs).checkpoint()
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    words = counts.filter(F.col("n") >= least)
-    phrases = named_phrases(frequent_phrases(docs, words, longest, least, sample), words, longest)
+    words = counts.filter(F.col("n") >= least).select("key", "n")
+    found = words.union(frequent_phrases(docs, words, longest, least, sample))
+    phrases = phrase_texts(docs, found, longest).join(found, "key").select("lang", "words", "n").checkpoint()
     candidates = phrases.filter(F.size("words") > 1)
 
     longer = candidates.filter(F.size("words") > 2)
