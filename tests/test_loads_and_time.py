@@ -2,25 +2,62 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tillpoint import runs
 from tillpoint.functions.timeparse import parse_shop_time
 from tillpoint.plans import audit, jobs
-from tillpoint.sources.tables import new_table_path, overwrite_table
+from tillpoint.plans.staging import STAGING_COLUMNS
+from tillpoint.sources.tables import new_table_path, overwrite_table, read_table, remove_superseded
+
+
+def _ids(df):
+    return sorted(r[0] for r in df.collect())
 
 
-def test_failed_load_keeps_the_table(spark):
+def test_a_failed_load_keeps_the_table(spark):
     path = new_table_path(spark, "kept")
-    overwrite_table(spark.range(5), path)
+    overwrite_table(spark.range(5), path, "kept_rows")
     broken = spark.range(3).withColumn("id", F.when(F.col("id") == 2, F.raise_error(F.lit("bad date")).cast("long"))
                                        .otherwise(F.col("id")))
     with pytest.raises(Exception, match="bad date"):
-        overwrite_table(broken, path)
-    assert spark.read.parquet(path).count() == 5
-    overwrite_table(spark.range(7), path)
-    assert spark.read.parquet(path).count() == 7
+        overwrite_table(broken, path, "kept_rows")
+    assert _ids(read_table(spark, path)) == _ids(spark.newSession().table("kept_rows")) == list(range(5))
+    assert overwrite_table(spark.range(7), path, "kept_rows") == 2
+    assert _ids(read_table(spark, path)) == _ids(spark.newSession().table("kept_rows")) == list(range(7))
+    assert _ids(read_table(spark, path, 1)) == list(range(5))
+
+
+@pytest.mark.parametrize("stopped_before", ["createDataFrame", "table"])
+def test_a_load_stopped_in_any_phase_is_not_seen(spark, monkeypatch, stopped_before):
+    """Stop after the rows are written but not logged, and after the log line but before the name moves."""
+    path = new_table_path(spark, "stopped")
+    overwrite_table(spark.range(5), path, "stopped_rows")
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    rows = spark.range(9)
+    with monkeypatch.context() as broken:
+        broken.setattr(type(spark), stopped_before, stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            overwrite_table(rows, path, "stopped_rows")
+    assert _ids(read_table(spark, path)) == list(range(5 if stopped_before == "createDataFrame" else 9))
+    assert _ids(spark.newSession().table("stopped_rows")) == list(range(5))
+    overwrite_table(spark.range(3), path, "stopped_rows")
+    assert _ids(read_table(spark, path)) == _ids(spark.newSession().table("stopped_rows")) == [0, 1, 2]
+
+
+def test_superseded_files_are_removed(spark):
+    path = new_table_path(spark, "removed")
+    for n in (4, 5, 6):
+        overwrite_table(spark.range(n), path)
+    assert remove_superseded(spark, path) == []
+    assert _ids(read_table(spark, path)) == list(range(6))
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{path}/version-*").count() == 6
 
 
 def test_funnel_of_a_load_equals_the_full_funnel(spark, sf001):
@@ -29,13 +66,19 @@ def test_funnel_of_a_load_equals_the_full_funnel(spark, sf001):
     assert audit.cleaning_funnel(typed, stored).collect() == audit.cleaning_funnel(typed).collect()
 
 
-def test_other_sessions_read_marts_by_name(spark, sf001):
-    fact, marts = new_table_path(spark, "fact"), new_table_path(spark, "marts")
-    overwrite_table(runs.clean_transactions(spark, sf001), fact)
+def test_other_sessions_read_the_marts_by_name(spark, sf001):
+    fact, root = new_table_path(spark, "fact"), new_table_path(spark, "marts")
+    clean = runs.clean_transactions(spark, sf001)
+    overwrite_table(clean, fact, "raw_transactions")
     for _ in range(2):  # publishing again replaces
-        published = {r.object_name: r.row_count for r in jobs.build_marts(spark, fact, marts, "mart_").collect()}
-    for name in ("customer_metrics", "product_metrics", "monthly_revenue"):
-        assert spark.newSession().table(f"mart_{name}").count() == published[name] > 0
+        jobs.publish_marts(spark, root)
+    other = spark.newSession()
+    staged = other.table("stg_transactions")
+    assert staged.columns == list(STAGING_COLUMNS) and staged.count() == clean.count()
+    numbers = staged.filter("transaction_id is not null").select(F.regexp_extract("transaction_id", r"(\d+)$", 1).cast("long"))
+    assert numbers.distinct().count() == numbers.count()
+    for name, build in jobs.MARTS.items():
+        assert Counter(other.table(f"mart_{name}").collect()) == Counter(build(clean).collect())
 
 
 def test_second_sixty_is_unreadable(spark):

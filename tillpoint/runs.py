@@ -25,9 +25,11 @@ from tillpoint.plans import (
     incremental,
     marts,
     models,
+    products,
     profiling,
     quality,
     returns,
+    revisions,
     sales,
     similarity,
 )
@@ -205,6 +207,12 @@ def anonymous_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.anonymous_sales_monthly(clean_lines(typed), typed)
 
 
+def match_cancellations_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled units with the purchases they came from."""
+    typed = typed_raw_lines(spark, data_dir)
+    return returns.match_cancellations_to_sales(clean_lines(typed), typed)
+
+
 # -- quality ----------------------------------------------------------------
 
 def duplicate_line_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,6 +291,15 @@ def incremental_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     return monthly.read()
 
 
+def monthly_revenue_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's revenue grew as late lines came in."""
+    feed = typed_lines(spark.read.parquet(table_path(data_dir, "line_arrivals")))
+    return revisions.monthly_revenue_revisions(typed_raw_lines(spark, data_dir), feed)
+
+
+product_master = _clean_report(products.product_master)
+
+
 # -- models and forecasts -----------------------------------------------------
 
 customer_segments_kmeans = _clean_report(models.customer_segments_kmeans)

@@ -1,9 +1,11 @@
-"""Table sinks and scans: replace-in-full writes, partitioned writes and views.
+"""Stored tables that are replaced in one step, catalog names for them, and views.
 
-Tables are Parquet folders at explicit paths.  Every write replaces the folder
-in full, so a rerun, or a rerun after a write that was stopped part-way, leaves
-exactly one copy of the rows.  A table registered under a name also works when
-its folder already exists but the session has never seen it.
+A stored table is a folder with one subfolder per version and a short log that names them.  A load writes its
+rows into a new subfolder and adds one line to the log last, in a single file.  Readers follow the log's newest
+line, so they see the old rows up to that moment and the new ones after it, never a missing, empty, partial or
+mixed table.  A load that fails or is stopped leaves no line and thus no trace in the table.
+
+Earlier versions stay readable until their folders are removed.  One load at a time may write to a table.
 """
 
 from __future__ import annotations
@@ -12,33 +14,81 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_VERSION_SCHEMA = "version bigint, folder string"
+#: Version folders that this process has written; only these are ever removed.
+_written_here: set[str] = set()
+
+
+def table_versions(spark: SparkSession, path: str) -> DataFrame:
+    """``version, folder`` of every finished load of the table, 1 for the first."""
+    return read_or_empty(spark, f"{path}/_versions", _VERSION_SCHEMA)
 
 
 def overwrite_table(df: DataFrame, path: str, name: str | None = None,
-                    partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df``; optionally register it as ``name``.
+                    partition_by: list[str] | None = None) -> int:
+    """Replace the table at ``path`` with ``df`` in one step; return the new version's number.
 
-    ``df`` is first written beside the table, so a load that fails on its data leaves the old table as it is.
+    With a ``name`` the new version also becomes the catalog table of that name, for readers who know no path.
     """
+    spark, folder = df.sparkSession, f"version-{uuid.uuid4().hex[:12]}"
+    last = table_versions(spark, path).agg(F.max("version")).first()[0] or 0
+    _written_here.add(f"{path}/{folder}")
     if partition_by:
         # Rebalance on the partition columns so each partition gets a few right-sized files.
-        df = df.hint("rebalance", *partition_by)
-    spark = df.sparkSession
-    staged = new_table_path(spark, "staged")
-    df.write.parquet(staged)
-    writer = spark.read.parquet(staged).write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if name:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        writer.option("path", path).saveAsTable(name)
+        df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(f"{path}/{folder}")
     else:
-        writer.save(path)
+        df.write.parquet(f"{path}/{folder}")
+    line = spark.createDataFrame([(last + 1, folder)], _VERSION_SCHEMA).coalesce(1)
+    line.write.mode("append").parquet(f"{path}/_versions")
+    if name:
+        point_name(spark, name, f"{path}/{folder}", bool(partition_by))
+    return last + 1
+
 
+def point_name(spark: SparkSession, name: str, folder: str, partitioned: bool = False) -> None:
+    """Make ``name`` the catalog table over ``folder``; a table that has the same columns moves there in one step."""
+    schema = spark.read.parquet(folder).schema
+    if not partitioned and spark.catalog.tableExists(name) and spark.table(name).schema == schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(name)
+        return
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=folder, source="parquet")
+    if partitioned:
+        spark.catalog.recoverPartitions(name)
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a stored table by path (works in any session)."""
-    return spark.read.parquet(path)
+
+def read_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The rows of a stored table, or of an earlier ``version`` of it; works in any session.
+
+    A plain Parquet folder without versions is read as it is.
+    """
+    versions = table_versions(spark, path)
+    if version is not None:
+        versions = versions.filter(F.col("version") == version)
+    found = versions.orderBy(F.desc("version")).first()
+    if found is None and version is not None:
+        raise ValueError(f"{path} has no version {version}")
+    return spark.read.parquet(path if found is None else f"{path}/{found['folder']}")
+
+
+def remove_superseded(spark: SparkSession, path: str) -> list[str]:
+    """Remove the files of all versions but the newest, for rows that must not survive anywhere.
+
+    Only folders that this process has written are removed.  The others are returned, for their owner to remove.
+    """
+    *old, _ = [r["folder"] for r in table_versions(spark, path).orderBy("version").collect()] or [None]
+    left = []
+    for folder in (f"{path}/{f}" for f in old):
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if folder in _written_here:
+            files.delete(target, True)
+        elif files.exists(target):
+            left.append(folder)
+    return left
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -52,7 +102,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose ``df`` as a view called ``name``; a view stores no rows."""
+    """Expose ``df`` as a view of this session called ``name``; a view stores no rows."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
 
