@@ -10,6 +10,8 @@ shingles.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +21,15 @@ from tillpoint.llm.small_joins import join_small
 _SMALLEST_PARTITION = 8
 
 
-def exploded_shingles(rows: DataFrame, keys: list[str | Column], width: int) -> DataFrame:
-    """``keys`` and ``shingle``, one row per run of ``width`` words; A-Z lower-cased, ASCII white space between."""
+def with_words(rows: DataFrame, keys: list[str | Column]) -> DataFrame:
+    """``keys`` and ``words``, the text's runs without ASCII white space, A-Z lower-cased."""
     folded = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = rows.select(*keys, F.split(F.trim(F.regexp_replace(folded, "[ \\t-\\r]+", " ")), " ").alias("words"))
+    return rows.select(*keys, F.split(F.trim(F.regexp_replace(folded, "[ \\t-\\r]+", " ")), " ").alias("words"))
+
+
+def exploded_shingles(rows: DataFrame, keys: list[str | Column], width: int) -> DataFrame:
+    """``keys`` and ``shingle``, one row per run of ``width`` words."""
+    words = with_words(rows, keys)
     placed = words.select("*", F.posexplode("words").alias("place", "word"))
     run = [F.get("words", F.col("place") + i) for i in range(width)]
     return (placed.filter(F.col("place") <= F.size("words") - width)
@@ -33,11 +40,20 @@ def find_contained(docs: DataFrame, items: DataFrame, width: int = 5, percent: i
                    most_rows: int = 200_000) -> DataFrame:
     """``doc_id, item_id, n_shared, n_shingles, containment`` where a document holds ``percent`` of an item's shingles.
 
-    A shingle is ``width`` words.  Items of fewer words, or with null text, are not searched: such runs occur by
-    chance.  Null or short documents hold nothing.  Repeated items and repeated documents are reported once per
-    id.  Other columns are ignored.  The items' hashes are sent to all tasks if they are at most ``most_rows``
-    rows, else joined by a shuffle.
+    A shingle is ``width`` words.  An item of fewer words is one shingle of all its words, so a document holds it whole
+    or not at all; each such length takes a search of its own.  Null and blank items are held by nothing, null and
+    blank documents hold nothing.  Repeated documents are reported once per id, and so are repeated items of
+    one length.  Other columns are ignored.  The items' hashes are sent to all tasks if they are at most
+    ``most_rows`` rows, else joined by a shuffle.
     """
+    items = with_words(items, ["item_id", "text"]).withColumn("width", F.least(F.size("words"), F.lit(width)))
+    items = items.filter("text is not null and words[0] <> ''").select("item_id", "text", "width").checkpoint()
+    widths = sorted(row["width"] for row in items.select("width").distinct().collect())
+    found = [_find_contained(docs, items.filter(F.col("width") == w), w, percent, most_rows) for w in widths or [width]]
+    return reduce(DataFrame.union, found)
+
+
+def _find_contained(docs: DataFrame, items: DataFrame, width: int, percent: int, most_rows: int) -> DataFrame:
     shingles = exploded_shingles(items, ["item_id"], width).distinct().checkpoint()
     sizes = shingles.groupBy("item_id").agg(F.count("*").alias("n_shingles"), F.sort_array(F.collect_set("shingle")).alias("all"))
     partition = F.greatest(F.lit(_SMALLEST_PARTITION), F.pow(2, F.ceil(F.log2("n_shingles"))))

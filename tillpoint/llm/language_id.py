@@ -91,6 +91,7 @@ def learn_languages(labelled: DataFrame, sample_documents: int = 400, sample_sym
     hashes, and of these the first ``sample_symbols`` characters in that order.  A longer sample parses
     better but takes more memory in every task.  Null labels and texts are not learned from.
     """
+    labelled = labelled.select("doc_id", "text", "lang")
     chosen = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = (labelled.filter("lang is not null and text is not null").select("doc_id", "lang")
            .withColumn("place", F.row_number().over(chosen)).filter(F.col("place") <= sample_documents))

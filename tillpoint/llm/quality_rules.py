@@ -73,24 +73,25 @@ def _limits(sketch: str, slack: float, reach: float) -> tuple[Column, Column]:
     return low - margin, high + margin
 
 
-def adaptive_limits(measures: DataFrame, reach: float, least_documents: int) -> DataFrame:
+def adaptive_limits(measures: DataFrame, reach: float, half_documents: int) -> DataFrame:
     """``lang, source`` with a lower and an upper limit per rule.
 
-    A group of fewer than ``least_documents`` takes the limits of its language, from merged sketches.
+    A group's own limits are blended with those of its language, from merged sketches.  Of ``n`` documents, its own
+    weigh ``n / (n + half_documents)``, so a small group follows its language and a large one itself.
     """
     shares = measures.select("lang", "source", *[F.expr(e).alias(name) for name, (e, _, _) in RULES.items()])
     own = shares.groupBy("lang", "source").agg(
         F.count("*").alias("documents"), *[F.kll_sketch_agg_double(name).alias(name) for name in RULES]).checkpoint()
     whole = own.groupBy("lang").agg(*[F.kll_merge_agg_double(name).alias(f"all_{name}") for name in RULES])
     both = own.alias("o").join(whole.alias("w"), F.col("o.lang").eqNullSafe(F.col("w.lang")))
-    enough, columns = F.col("documents") >= least_documents, []
+    weight, columns = F.col("documents") / (F.col("documents") + half_documents), []
     for name, (_, slack, _) in RULES.items():
         for side, mine, shared in zip(("low", "high"), _limits(name, slack, reach), _limits(f"all_{name}", slack, reach)):
-            columns.append(F.when(enough, mine).otherwise(shared).alias(f"{side}_{name}"))
+            columns.append((weight * mine + (1 - weight) * shared).alias(f"{side}_{name}"))
     return both.select("o.lang", "source", *columns)
 
 
-def quality_verdicts(docs: DataFrame, reach: float = 3.0, least_documents: int = 100) -> DataFrame:
+def quality_verdicts(docs: DataFrame, reach: float = 3.0, half_documents: int = 100) -> DataFrame:
     """Judge every document: its measures, ``base_failed`` and ``kept``.
 
     ``base_failed``: under 50 words, or over half of the words repeated; such texts do not shape the limits.
@@ -99,7 +100,7 @@ def quality_verdicts(docs: DataFrame, reach: float = 3.0, least_documents: int =
     """
     measures = text_measures(docs).withColumn(
         "base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")).checkpoint()
-    limits = adaptive_limits(measures.filter("not base_failed"), reach, least_documents).checkpoint()
+    limits = adaptive_limits(measures.filter("not base_failed"), reach, half_documents).checkpoint()
     judged = join_small(measures.alias("m"), limits.alias("l"),
                         F.col("m.lang").eqNullSafe(F.col("l.lang")) & F.col("m.source").eqNullSafe(F.col("l.source")),
                         "left")
