@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -55,6 +56,25 @@ def test_main_text_of_articles_with_short_blocks():
         assert main_text(f"<body>{menu}<{tag}>{body}<nav>Next</nav><form>Name</form></{tag}>{menu}</body>") == text
 
 
+def test_main_text_of_pages_in_forms_with_stray_quotes_and_chapters():
+    text = "The first long sentence of the story, with commas and a point. And another one follows it, as they do."
+    box = "<form><label>Your mail address</label><input></form>"
+    for page in (f"<form action='/'><div class=menu>Home</div><article><p>{text}</p>{box}<p>The end.</p></article></form>",
+                 f"<form><nav>Home</nav><div><p>{text}</p><p>The end.</p></div></form>",
+                 f"<article><p class=\"x\"\">{text}</p><p title=\"5\" tall\">The end.</p></article>",
+                 f"<article><p>{text}</p><section id='social-policy'>The end.</section>"
+                 f"<div class='share-buttons'>Tell your friends</div></article>"):
+        assert main_text(page) == f"{text}\nThe end."
+
+
+def test_main_text_of_deep_pages_takes_no_longer():
+    for tag in ("div", "article", "p><x"):
+        start = time.process_time()
+        assert main_text(f"<{tag}>word, " * 100_000).count("word") > 0
+        main_text("<div>" * 100_000 + "</em-dash>" * 100_000)
+        assert time.process_time() - start < 15
+
+
 def test_quality_measures_equal_brute_force(spark, odd_docs, no_docs):
     def brute(text):
         text = text or ""

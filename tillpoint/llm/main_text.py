@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from math import log1p
 from typing import NamedTuple
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)"
     r"|<(script|style|noscript|template|textarea|title|svg|iframe|select|button)\b.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)"
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|$)"
     r"|<[!?/][^>]*(?:>|$)", re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
@@ -36,10 +36,14 @@ _SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "
              "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
 _CONTAINERS = {"ul", "ol", "dl", "table", "div", "section", "article", "main", "body", "blockquote"}
 #: Elements, and words in class, id or role, that are not part of an article.
-_ASIDE_TAGS = {"head", "nav", "footer", "aside", "form", "menu", "dialog"}
+_ASIDE_TAGS = {"head", "nav", "footer", "aside", "menu", "dialog"}
 _ASIDE_WORDS = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments contentinfo cookie "
                    "cookies consent disqus footer menu nav navbar navigation newsletter notice popup promo related search "
                    "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Words that such names are combined with; inside the article any other word makes it a name of content.
+_PLAIN_WORDS = set("area articles bar block bottom box button buttons container content footer form group header icons inline "
+                   "inner item items left links list media outer panel posts right section signup small stories this top "
+                   "unit wrap wrapper".split())
 _ARTICLE_TAGS = {"article", "main"}
 #: Comments can be longer than the article, so only with this share of a page's text are they taken for its wrapper.
 _COMMENT_WORDS, _MOST_COMMENTS = {"comment", "comments", "disqus"}, 0.9
@@ -53,18 +57,37 @@ class Element(NamedTuple):
 
     parent: int
     tag: str
+    names: list[str]
     words: list[str]
     marked: bool
 
 
-def _is_named_aside(element: Element) -> bool:
-    return element.tag not in {"html", "body"} and not _ASIDE_WORDS.isdisjoint(element.words)
+def _is_aside(element: Element, in_article: bool) -> bool:
+    """Whether an element is a form or named like a part beside the article.
+
+    Inside the article a name such as ``social-policy`` is that of a chapter, while ``share-buttons`` is not.
+    """
+    if element.tag == "form":
+        return True
+    if element.tag in {"html", "body"} or _ASIDE_WORDS.isdisjoint(element.words):
+        return False
+    known = _ASIDE_WORDS | _PLAIN_WORDS
+    return not in_article or any(known.issuperset(words) and not _ASIDE_WORDS.isdisjoint(words)
+                                 for words in map(_WORD.findall, element.names))
+
+
+def _last_inside(elements: list[Element]) -> list[int]:
+    """The number of the last element inside each; an element's own number if it holds none."""
+    last = list(range(len(elements)))
+    for i in range(len(elements) - 1, 0, -1):
+        last[elements[i].parent] = max(last[elements[i].parent], last[i])
+    return last
 
 
 def discarded_elements(elements: list[Element], blocks: list[tuple[int, str, int]]) -> list[bool]:
     """Whether each element is, or lies in, one that its names set apart from the article.
 
-    Names such as ``has-sidebar`` also stand on the article and its wrappers.  So an element stays if it is or
+    Names such as ``has-sidebar`` also stand on the article and its wrappers, and forms can hold a whole page.  So an element stays if it is or
     holds the page's article or, on a page that marks none, most of the text.
     """
     sizes = [0] * len(elements)
@@ -73,32 +96,28 @@ def discarded_elements(elements: list[Element], blocks: list[tuple[int, str, int
     for i in range(len(elements) - 1, 0, -1):
         sizes[elements[i].parent] += sizes[i]
     # The page's article: the largest marked element, or one inside it that has most of its text.
-    article = 0
+    article, last = 0, _last_inside(elements)
     for i, element in enumerate(elements):
-        if element.marked and sizes[i] > (sizes[article] / 2 if article and _inside(elements, i, article) else
+        if element.marked and sizes[i] > (sizes[article] / 2 if article and i <= last[article] else
                                           sizes[article] if article else 0):
             article = i
-    around = set()
-    while article:
-        around.add(article)
-        article = elements[article].parent
+    around, outer = set(), article
+    while outer:
+        around.add(outer)
+        outer = elements[outer].parent
     discarded = [False]
     for i, element in enumerate(elements[1:], 1):
         share = _MOST_COMMENTS if not _COMMENT_WORDS.isdisjoint(element.words) else 0.5
         stays = i in around if around else sizes[i] > share * sizes[0]
-        discarded.append(discarded[element.parent] or _is_named_aside(element) and not stays)
+        in_article = 0 < article < i <= last[article]
+        discarded.append(discarded[element.parent] or not stays and _is_aside(element, in_article))
     return discarded
 
 
-def _inside(elements: list[Element], i: int, outer: int) -> bool:
-    while i > outer:
-        i = elements[i].parent
-    return i == outer
-
-
 def text_blocks(page: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
     """The elements of a page, and its blocks in order: number of the element, text, characters of it in links."""
-    elements, blocks, open_tags, parts, links, in_link = [Element(0, "", [], False)], [], [], [], 0, False
+    elements, blocks, open_tags, parts, links, in_link = [Element(0, "", [], [], False)], [], [], [], 0, False
+    opened: Counter[str] = Counter()
     aside = article = 0
 
     def end_block() -> None:
@@ -112,7 +131,8 @@ def text_blocks(page: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
     def close(count: int) -> None:
         nonlocal aside, article
         for _ in range(count):
-            _, number, was_aside = open_tags.pop()
+            tag, number, was_aside = open_tags.pop()
+            opened[tag] -= 1
             aside -= was_aside
             article -= elements[number].marked
 
@@ -135,23 +155,24 @@ def text_blocks(page: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
             continue
         end_block()
         if found[2]:
-            depth = next((i for i, x in enumerate(reversed(open_tags), 1) if x[0] == tag), 0)
-            close(depth)
+            if opened[tag]:
+                close(next(i for i, x in enumerate(reversed(open_tags), 1) if x[0] == tag))
         elif tag not in _VOID:
             if tag in _SIBLINGS or tag in _CONTAINERS:
                 ends = _SIBLINGS.get(tag, {"p"})
-                for depth, x in enumerate(reversed(open_tags), 1):
+                for depth, x in enumerate(reversed(open_tags) if any(opened[x] for x in ends) else (), 1):
                     if x[0] in ends:
                         close(depth)
                         break
                     if x[0] in _CONTAINERS:
                         break
             names = " ".join("".join(x) for x in _NAMES.findall(found[4])).lower()
-            words = _WORD.findall(names)
+            words, names = _WORD.findall(names), names.split()
             is_aside = tag in _ASIDE_TAGS or tag == "header" and not article
-            elements.append(Element(open_tags[-1][1] if open_tags else 0, tag, words,
+            elements.append(Element(open_tags[-1][1] if open_tags else 0, tag, names, words,
                                     not aside and not is_aside and (tag in _ARTICLE_TAGS or "main" in words)))
             open_tags.append((tag, len(elements) - 1, is_aside))
+            opened[tag] += 1
             aside += is_aside
             article += elements[-1].marked
     add(page[at:])
@@ -159,14 +180,18 @@ def text_blocks(page: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
     return elements, blocks
 
 
-def _path(elements: list[Element], at: int) -> tuple[tuple[str, ...], bool]:
-    """The tags and names from the root to an element, and whether it lies in a marked one."""
-    path, marked = [], False
-    while at:
-        path.append(".".join([elements[at].tag, *elements[at].words]))
-        marked |= elements[at].marked
-        at = elements[at].parent
-    return tuple(reversed(path)), marked
+def _paths(elements: list[Element]) -> list[tuple[int, int, bool]]:
+    """Per element the number of its tag path from the root, that of its parent, and whether it lies in a marked one.
+
+    Elements with equal tags and names on the way share a path.
+    """
+    numbers: dict[tuple, int] = {}
+    paths = [(0, 0, False)]
+    for element in elements[1:]:
+        above, _, marked = paths[element.parent]
+        number = numbers.setdefault((above, element.tag, *element.words), len(numbers) + 1)
+        paths.append((number, above, marked or element.marked))
+    return paths
 
 
 def content_elements(elements: list[Element], best: list[int]) -> list[bool] | None:
@@ -176,13 +201,9 @@ def content_elements(elements: list[Element], best: list[int]) -> list[bool] | N
     """
     if not best:
         return [False] * len(elements)
-    content = best[0]
-    for at in set(best):
-        while at != content:
-            if at > content:
-                at = elements[at].parent
-            else:
-                content = elements[content].parent
+    content, last = min(best), _last_inside(elements)
+    while last[content] < max(best):
+        content = elements[content].parent
     if content in best and elements[content].tag not in _CONTAINERS:
         content = elements[content].parent
     around = content
@@ -201,29 +222,28 @@ def main_text(page: str | None) -> str:
     """The article of one page, a line per block."""
     elements, found = text_blocks(page or "")
     discarded = discarded_elements(elements, found)
-    places = {at: _path(elements, at) for at, _, _ in found if not discarded[at]}
-    blocks = [(*places[at], text, links) for at, text, links in found if at in places]
-    sums: dict[tuple[tuple[str, ...], bool], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
-    for path, marked, text, links in blocks:
-        total = sums[path, marked]
+    paths = _paths(elements)
+    found = [x for x in found if not discarded[x[0]]]
+    blocks = [(paths[at], text, links) for at, text, links in found]
+    sums: dict[tuple[int, int, bool], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
+    for path, text, links in blocks:
+        total = sums[path]
         for i, x in enumerate((1, len(text), len(_PUNCTUATION.findall(text)), min(links, len(text)))):
             total[i] += x
-    ratios = {key: (log1p(chars / n) + log1p(points / n)) * (1 - links / chars)
-              for key, (n, chars, points, links) in sums.items()}
+    ratios = {path: (log1p(chars / n) + log1p(points / n)) * (1 - links / chars)
+              for path, (n, chars, points, links) in sums.items()}
     beside = defaultdict(list)
-    for (path, marked), ratio in ratios.items():
-        beside[path[:-1], marked].append(ratio)
-    scores = {}
-    for (path, marked), ratio in ratios.items():
-        near = beside[path[:-1], marked]
-        scores[path, marked] = (ratio + sum(near) / len(near)) / 2 * (_MARKED if marked else 1)
+    for (_, above, marked), ratio in ratios.items():
+        beside[above, marked].append(ratio)
+    near = {key: sum(x) / len(x) for key, x in beside.items()}
+    scores = {path: (ratio + near[path[1:]]) / 2 * (_MARKED if path[2] else 1) for path, ratio in ratios.items()}
     least = max(scores.values(), default=0) * _THRESHOLD
-    numbers = [at for at, _, _ in found if at in places]
-    best = [i for i, (path, marked, _, _) in enumerate(blocks) if scores[path, marked] >= least]
+    numbers = [at for at, _, _ in found]
+    best = [i for i, (path, _, _) in enumerate(blocks) if scores[path] >= least]
     inside = content_elements(elements, [numbers[i] for i in best])
     # Content right in the page's body has no element of its own; it goes from its first to its last block.
     whole = set(best) | {i for i, at in enumerate(numbers) if (inside[at] if inside else best[0] < i < best[-1])}
-    return "\n".join(blocks[i][2] for i in sorted(whole))
+    return "\n".join(blocks[i][1] for i in sorted(whole))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
