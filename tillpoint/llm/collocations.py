@@ -179,7 +179,10 @@ def mine_collocations(docs: DataFrame, longest: int = 5, least: int = 100, top:
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     words = counts.filter(F.col("n") >= least).select("key", "n")
     found = words.union(frequent_phrases(docs, words, longest, least, sample))
-    phrases = phrase_texts(docs, found, longest).join(found, "key").select("lang", "words", "n").checkpoint()
+    # A few documents show the texts of most frequent phrases; all documents are read for the rest.
+    texts = phrase_texts(docs.filter(F.rand(11) < 3 / least), found, longest).join(found, "key", "left_semi").checkpoint()
+    texts = texts.union(phrase_texts(docs, found.join(texts, "key", "left_anti"), longest))
+    phrases = texts.join(found, "key").select("lang", "words", "n").checkpoint()
     candidates = phrases.filter(F.size("words") > 1)
 
     longer = candidates.filter(F.size("words") > 2)
