@@ -23,6 +23,7 @@ from tillpoint.plans import (
     customers,
     forecasts,
     incremental,
+    kept_marts,
     marts,
     models,
     products,
@@ -274,23 +275,42 @@ frequent_itemsets = _clean_report(baskets.frequent_itemsets)
 BATCHES_PER_MERGE = 7 * 144
 
 
+def _merge_weekly(spark: SparkSession, data_dir: str, root: str,
+                  *followers: incremental.Follower) -> incremental.IncrementalFact:
+    return incremental.merge_feed(spark, typed_raw_lines(spark, data_dir),
+                                  spark.read.parquet(table_path(data_dir, "line_arrivals")),
+                                  root, BATCHES_PER_MERGE, followers)
+
+
 def incremental_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after merging every feed batch, week by week, into the historical load."""
-    feed = spark.read.parquet(table_path(data_dir, "line_arrivals"))
-    store, _ = incremental.merge_feed(spark, typed_raw_lines(spark, data_dir), feed,
-                                      new_table_path(spark, "incremental"), BATCHES_PER_MERGE)
-    return store.fact()
+    return _merge_weekly(spark, data_dir, new_table_path(spark, "incremental")).fact()
 
 
 def incremental_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly revenue table kept current by refreshing only the months each merge touched."""
-    feed = spark.read.parquet(table_path(data_dir, "line_arrivals"))
-    _, monthly = incremental.merge_feed(spark, typed_raw_lines(spark, data_dir), feed,
-                                        new_table_path(spark, "incremental"), BATCHES_PER_MERGE,
-                                        refresh_monthly=True)
+    root = new_table_path(spark, "incremental")
+    monthly = incremental.MonthlyTable(spark, f"{root}/monthly_revenue")
+    _merge_weekly(spark, data_dir, root, monthly)
     return monthly.read()
 
 
+def incremental_customer_product_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer and product marts kept current by updating only the keys each merge touched."""
+    root = new_table_path(spark, "incremental")
+    customer, product = kept_marts.customer_mart(f"{root}/customers"), kept_marts.product_mart(f"{root}/products")
+    store = _merge_weekly(spark, data_dir, root, customer, product)
+    return kept_marts.marts_with_growth(store, customer, product)
+
+
+def fact_as_of_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load report of the fact table as it stood after the history and after each day of the feed."""
+    store = incremental.IncrementalFact(spark, new_table_path(spark, "incremental"))
+    store.load_history(typed_raw_lines(spark, data_dir))
+    store.merge_by_day(spark.read.parquet(table_path(data_dir, "line_arrivals")))
+    return audit.load_reports(store.merge_log(), store.lines_by_load())
+
+
 def monthly_revenue_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month's revenue grew as late lines came in."""
     feed = typed_lines(spark.read.parquet(table_path(data_dir, "line_arrivals")))
