@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 import time
 import zlib
@@ -109,32 +110,63 @@ def test_languages_of_held_out_documents(spark, sf01, odd_docs, no_docs):
 
 def test_suffix_automaton_reads_exactly_the_substrings():
     text = np.array([2, 3, 2, 3, 3, 2, 4, 2, 3], np.uint8)
-    moves, inside = language_id.suffix_automaton(text, 5), {tuple(text[i:j]) for i in range(9) for j in range(i, 10)}
+    automaton, inside = language_id.suffix_automaton(text, 5), {tuple(text[i:j]) for i in range(9) for j in range(i, 10)}
     for run in [(a, b, c) for a in (2, 3, 4) for b in (2, 3, 4) for c in (2, 3, 4)]:
         state, read = 0, 0
         for symbol in run:
-            state = int(moves[state + symbol])
+            state = int(automaton.step(state, symbol))
             if not state:
                 break
             read += 1
         assert (read == 3) == (run in inside)
 
 
+def test_languages_with_thousands_of_letters(spark):
+    """Two made-up languages share a script and differ in rare letters only."""
+    script = [chr(0x4E00 + i) for i in range(3000)]
+    text = lambda seed, letters: "".join(random.Random(seed).choices(letters, k=4000))
+    rows = [(i, text(i, script[i % 2::2]), "ab"[i % 2], "s") for i in range(12)]
+    model = language_id.learn_languages(table(spark, rows))
+    tested = table(spark, [(i, text(100 + i, script[2000 + i % 2::2])[:20], None, "s") for i in range(20)])
+    assert all(r.lang_pred == "ab"[r.doc_id % 2] for r in language_id.identify_language(tested, model).collect())
+
+
+def test_phrase_counts_equal_brute_force():
+    sample, text = ("".join(random.Random(seed).choices("abc", k=n)) for seed, n in ((1, 60), (2, 250)))
+    phrases, begin = 1, 0
+    for end in range(1, len(text) + 1):
+        if text[begin:end] not in sample:
+            phrases, begin = phrases + 1, end - 1
+    symbols = lambda letters: np.array([ord(x) - ord("a") + 2 for x in letters], np.int32)
+    found = language_id.count_phrases(symbols(text)[:, None], np.array([len(text)]),
+                                      language_id.suffix_automaton(symbols(sample), 5))
+    assert found.tolist() == [phrases]
+
+
 def test_backoff_scores_equal_brute_force(spark, odd_docs, no_docs):
     rows = [(i, " ".join(words(i % 4, 30)[: 10 + i]), "en", "s") for i in range(12)]
-    own = {i: Counter(zip([None, *t.split()], t.split())) for i, t, _, _ in rows}
-    pairs = sum(own.values(), Counter())
-    singles, starts = Counter(), sum(n for (a, _), n in pairs.items() if a is None)
-    for (_, word), n in pairs.items():
-        singles[word] += n
-    total = sum(singles.values())
-    found = backoff_scores(table(spark, rows)).collect()
-    in_blocks = backoff_scores(table(spark, rows), block_bytes=200).collect()
-    assert sorted(found) == sorted(in_blocks) and len(found) == len(rows)
-    for r in found:
-        logs = [n * math.log((pairs[p] - n) / (singles[p[0]] if p[0] else starts) if pairs[p] > n else 0.4 * singles[p[1]] / total)
-                for p, n in own[r.doc_id].items()]
-        assert math.isclose(r.log_score, sum(logs) / r.n_words) and r.n_words == sum(own[r.doc_id].values())
+    for order in (1, 2, 3, 4):
+        # Texts begin with as many marks as a context has words.
+        texts = {i: [None] * (order - 1) + t.split() for i, t, _, _ in rows}
+        own = {i: Counter(tuple(t[end - n:end]) for end in range(order, len(t) + 1) for n in range(1, order + 1))
+               for i, t in texts.items()}
+        grams = sum(own.values(), Counter())
+        total = sum(n for gram, n in grams.items() if len(gram) == 1)
+
+        def score(i, gram):
+            if len(gram) == 1:
+                return grams[gram] / total
+            context = len(rows) if gram[-2] is None else grams[tuple(x for x in gram[:-1])]
+            elsewhere = grams[gram] - own[i][gram]
+            return elsewhere / context if elsewhere else 0.4 * score(i, gram[1:])
+
+        found = backoff_scores(table(spark, rows), order).collect()
+        assert sorted(found) == sorted(backoff_scores(table(spark, rows), order, block_bytes=200).collect())
+        assert len(found) == len(rows)
+        for r in found:
+            text = texts[r.doc_id]
+            logs = [math.log(score(r.doc_id, tuple(text[end - order:end]))) for end in range(order, len(text) + 1)]
+            assert math.isclose(r.log_score, sum(logs) / r.n_words) and r.n_words == len(logs)
     odd = backoff_scores(odd_docs).collect()
     assert Counter(r.doc_id for r in odd) == Counter(r.doc_id for r in odd_docs.collect())
     assert Counter(r.doc_id for r in odd if r.n_words == 0) == {0: 1, 1: 2, 2: 1, None: 1}
@@ -205,3 +237,15 @@ def test_mix_meets_its_targets(spark, odd_docs, no_docs):
         sums[r.source, r.target] += r.size * r.copies
     assert len(sums) == 10 and all(abs(taken - aim) <= 5 for (_, aim), taken in sums.items())
     assert mix_sources(odd_docs, [5, 2, 1]).count() == odd_docs.count() and mix_sources(no_docs, [1]).count() == 0
+
+
+def test_longer_documents_are_mixed_in_more_often(spark):
+    """The share of documents taken again at each size follows from inclusion odds by the square root of sizes."""
+    rows = [(i, " ".join(["w"] * (16, 64, 256)[i % 3]), "en", "s") for i in range(6000)]
+    taken = Counter(r["size"] for r in mix_sources(table(spark, rows), [1], share=1.4).filter("copies = 2").collect())
+    low, high = 0.0, 10.0
+    for _ in range(50):
+        level = (low + high) / 2
+        chances = {n: level * n ** 0.5 / (1 + level * n ** 0.5) for n in (16, 64, 256)}
+        low, high = (level, high) if sum(n * p for n, p in chances.items()) < 0.4 * sum(chances) else (low, level)
+    assert all(abs(taken[n] / 2000 - chances[n]) < 0.05 for n in chances) and chances[256] > 2 * chances[16]

@@ -7,7 +7,6 @@ the sample recognises exactly its substrings, so one look-up per letter finds wh
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,22 +23,59 @@ _PIECE = 256
 UNDETERMINED = "und"
 
 
+class Automaton(NamedTuple):
+    """Transitions in one table without room for those that do not exist, so that scripts of any size fit.
+
+    A state's entry for a symbol is at ``begin[state] + symbol``, if ``owner`` there is the state.
+    """
+
+    begin: np.ndarray
+    owner: np.ndarray
+    target: np.ndarray
+
+    def step(self, state: np.ndarray | int, symbol: np.ndarray | int) -> np.ndarray:
+        """The next states; 0, the start, where the substring does not go on, as no transition leads back there."""
+        at = self.begin[state] + symbol
+        return np.where(self.owner[at] == state, self.target[at], 0)
+
+
 class LanguageModel(NamedTuple):
-    """``symbols`` maps code points to symbols; a state's row in ``moves`` begins at the state's number."""
+    """``symbols`` maps code points to symbols, which the automaton of each language reads."""
 
     languages: list[str]
     symbols: np.ndarray
-    width: int
-    moves: list[np.ndarray]
+    automata: list[Automaton]
     phrase_bits: float
 
 
-def suffix_automaton(text: np.ndarray, width: int) -> np.ndarray:
-    """Transitions of the smallest automaton that reads exactly the substrings of ``text``.
+def _packed(moves: list[dict[int, int]], width: int) -> Automaton:
+    """Lay the states' rows over each other so that no two entries meet, those with most entries first."""
+    size = sum(map(len, moves)) + 2 * width
+    begin, taken, free = np.zeros(len(moves), np.int32), bytearray(4 * size), width
+    for state in sorted(range(len(moves)), key=lambda s: -len(moves[s])):
+        row = sorted(moves[state])
+        if not row:
+            continue
+        while taken[free]:
+            free += 1
+        first = free
+        while any(taken[first - row[0] + symbol] for symbol in row):
+            first = taken.find(0, first + 1)
+            if first + width >= len(taken):
+                taken.extend(bytes(len(taken)))
+        begin[state] = first - row[0]
+        for symbol in row:
+            taken[first - row[0] + symbol] = 1
+    owner = np.full(int(begin.max()) + width, -1, np.int32)
+    target = np.zeros(len(owner), np.int32)
+    for state, row in enumerate(moves):
+        for symbol, to in row.items():
+            owner[begin[state] + symbol], target[begin[state] + symbol] = state, to
+    return Automaton(begin, owner, target)
 
-    Entry ``state + symbol`` is the next state, states being multiples of ``width``; 0 means that the
-    substring does not go on, as no transition leads back to the start.
-    """
+
+def suffix_automaton(text: np.ndarray, width: int) -> Automaton:
+    """The smallest automaton that reads exactly the substrings of ``text``, whose symbols are below ``width``."""
     moves, links, lengths, last = [{}], [-1], [0], 0
     for symbol in text.tolist():
         new = len(moves)
@@ -64,11 +100,7 @@ def suffix_automaton(text: np.ndarray, width: int) -> np.ndarray:
                 target = split
             links[new] = target
         last = new
-    table = np.zeros(len(moves) * width, np.int32)
-    for state, row in enumerate(moves):
-        for symbol, target in row.items():
-            table[state * width + symbol] = target * width
-    return table
+    return _packed(moves, width)
 
 
 def _symbols_of(data: np.ndarray, offsets: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +121,8 @@ def learn_languages(labelled: DataFrame, sample_documents: int = 400, sample_sym
 
     The sample is bounded: per language at most ``sample_documents`` texts, those with the smallest
     hashes, and of these the first ``sample_symbols`` characters in that order.  A longer sample parses
-    better but takes more memory in every task.  Null labels and texts are not learned from.
+    better but takes more memory in every task.  Every letter of the samples is told apart.  Null labels and
+    texts are not learned from.
     """
     labelled = labelled.select("doc_id", "text", "lang")
     chosen = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -101,38 +134,37 @@ def learn_languages(labelled: DataFrame, sample_documents: int = 400, sample_sym
     for row in rows.toLocalIterator():
         if len(texts.get(row.lang, "")) < sample_symbols:
             texts[row.lang] = f"{texts.get(row.lang, '')}\n{row.text}"
-    letters = Counter(x for text in texts.values() for x in text.lower() if x.isalpha())
-    known = {x: i + 2 for i, (x, _) in enumerate(letters.most_common(62))}
-    symbols = np.array([_FOREIGN if chr(i).isalpha() else _GAP for i in range(0x110000)], np.uint8)
+    letters = sorted({x for text in texts.values() for x in text.lower() if x.isalpha()})
+    known = {x: i for i, x in enumerate(letters, start=2)}
+    symbols = np.array([_FOREIGN if chr(i).isalpha() else _GAP for i in range(0x110000)], np.int32)
     for letter, symbol in known.items():
         for form in (letter, letter.upper()):
             if len(form) == 1:
                 symbols[ord(form)] = symbol
     width = len(known) + 2
     common = labelled.filter("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages, moves = [row.lang for row in common.toLocalIterator() if row.lang in texts], []
+    languages, automata = [row.lang for row in common.toLocalIterator() if row.lang in texts], []
     for language in languages:
         data = np.frombuffer(texts[language].encode(), np.uint8)
         found, _ = _symbols_of(data, np.array([0, len(data)]), symbols)
-        automaton = suffix_automaton(found[:sample_symbols], width)
-        automaton[np.arange(0, len(automaton), width) + _FOREIGN] = 0
-        moves.append(automaton)
-    return LanguageModel(languages, symbols, width, moves, float(np.log2(sample_symbols)))
+        automata.append(suffix_automaton(found[:sample_symbols], width))
+    return LanguageModel(languages, symbols, automata, float(np.log2(sample_symbols)))
 
 
-def count_phrases(pieces: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
+def count_phrases(pieces: np.ndarray, lengths: np.ndarray, automaton: Automaton) -> np.ndarray:
     """Phrases that each column of ``pieces`` takes; columns are sorted by falling length."""
     state = np.zeros(pieces.shape[1], np.int32)
     phrases = np.zeros(pieces.shape[1], np.int64)
+    opening = automaton.step(0, np.arange(pieces.max(initial=0) + 1))
     going = np.searchsorted(-lengths, -np.arange(len(pieces)), "left")
     for step, n in enumerate(going):
         if not n:
             break
         symbol = pieces[step, :n]
-        onward = moves[state[:n] + symbol]
+        onward = automaton.step(state[:n], symbol)
         ended = onward == 0
         phrases[:n] += ended
-        state[:n] = np.where(ended, moves[symbol], onward)
+        state[:n] = np.where(ended, opening[symbol], onward)
     return phrases + 1  # the last phrase is cut off by the end
 
 
@@ -160,11 +192,11 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 begin = np.repeat(np.cumsum(sizes) - sizes, per_document) + place * _PIECE
                 lengths = np.minimum(np.repeat(sizes, per_document) - place * _PIECE, _PIECE)
                 order = np.argsort(-lengths, kind="stable")
-                padded = np.concatenate((found, np.zeros(_PIECE, np.uint8)))
-                pieces = padded[begin[order] + np.arange(_PIECE)[:, None]].astype(np.int32)
+                padded = np.concatenate((found, np.zeros(_PIECE, np.int32)))
+                pieces = padded[begin[order] + np.arange(_PIECE)[:, None]]
                 counts = np.zeros((max(len(model.languages), 1), n))
-                for i, moves in enumerate(model.moves):
-                    counts[i] = np.bincount(owner[order], count_phrases(pieces, lengths[order], moves), n)
+                for i, automaton in enumerate(model.automata):
+                    counts[i] = np.bincount(owner[order], count_phrases(pieces, lengths[order], automaton), n)
                 best = counts.argmin(0)
                 odds = np.exp2(-np.minimum((counts - counts.min(0)) * model.phrase_bits, 1000))
                 certain = lettered & bool(model.languages)

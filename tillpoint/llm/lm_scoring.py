@@ -1,7 +1,7 @@
-"""Score documents with a bigram model of the corpus and stupid backoff.
+"""Score documents with an n-gram model of the corpus and stupid backoff.
 
-Documents are dealt into blocks of a few megabytes.  Each block sends its distinct words and word pairs,
-with their counts, to count tables partitioned by the grams' hashes.  The tables add up the counts of all
+Documents are dealt into blocks of a few megabytes.  Each block sends its distinct words and phrases of
+up to n words, with their counts, to count tables partitioned by the grams' hashes.  The tables add up the counts of all
 blocks, and each block's totals are joined back to its grams, where the logarithms are summed per document.
 A gram costs one entry per block however often it occurs, so frequent words make no hot keys.
 """
@@ -22,29 +22,35 @@ _BEGIN, _ANY = np.uint64(1), np.uint64(2)
 class BlockGrams:
     """The words of a block of documents and its distinct grams in ascending order of their hashes."""
 
-    def __init__(self, block: pa.Table) -> None:
+    def __init__(self, block: pa.Table, order: int) -> None:
         whole = block.combine_chunks().to_batches()[0]
         (_, data, offsets), = text_slices(whole, "text", most_bytes=1 << 60)
         words = hashed_words(data, offsets, SPACED_WORDS_FOLDED)
         self.document, n = words.document, len(words.hashes)
         self.opens = np.concatenate(([True], self.document[1:] != self.document[:-1]))[:n]
-        context = np.where(self.opens, _BEGIN, np.roll(words.hashes, 1))
-        pairs = mixed(mixed(context) + words.hashes)
-        every = np.concatenate((words.hashes, pairs, [_BEGIN, _ANY]))
+        phrases = [words.hashes]
+        for length in range(2, order + 1):
+            phrases.append(mixed(mixed(self.after(phrases[-1], _BEGIN)) + words.hashes + np.uint64(length)))
+        every = np.concatenate((*phrases, [_BEGIN, _ANY]))
         self.grams, at, self.counts = np.unique(every, return_inverse=True, return_counts=True)
-        self.word, self.pair, (self.begin, self.any) = at[:n], at[n:2 * n], at[2 * n:]
+        #: Row k has the gram of k + 1 words that ends at each word; before a text's first word there is only its beginning.
+        self.ending, (self.begin, self.any) = at[:order * n].reshape(order, n), at[order * n:]
         self.counts[self.begin], self.counts[self.any] = self.opens.sum(), n
 
+    def after(self, of_words: np.ndarray, at_begin: np.generic) -> np.ndarray:
+        """For each word the value of the word before it, or ``at_begin`` for a text's first."""
+        return np.where(self.opens, at_begin, np.roll(of_words, 1))
+
 
 def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
-def gram_counts(blocks: DataFrame, bits: int) -> DataFrame:
+def gram_counts(blocks: DataFrame, bits: int, order: int) -> DataFrame:
     """``part, block, grams, counts``: each block's grams, cut into ``2 ** bits`` parts by their first bits."""
 
     def count(block: pa.Table) -> pa.Table:
-        own = BlockGrams(block)
+        own = BlockGrams(block, order)
         part = (own.grams >> np.uint64(64 - bits)).astype(np.int64)
         parts, first = np.unique(part, return_index=True)
         offsets = np.append(first, len(part))
@@ -68,11 +74,12 @@ def corpus_totals(counts: DataFrame) -> DataFrame:
     return counts.groupBy("part").applyInArrow(add_up, "part long, block long, totals array<long>")
 
 
-def backoff_scores(docs: DataFrame, penalty: float = 0.4, block_bytes: int = 8 << 20) -> DataFrame:
+def backoff_scores(docs: DataFrame, order: int = 3, penalty: float = 0.4, block_bytes: int = 8 << 20) -> DataFrame:
     """``doc_id, n_words, log_score``: the mean natural logarithm of the words' scores, per row of ``docs``.
 
-    A word that follows its context in other documents too scores the number of times it does there over
-    the context's count in the corpus.  Any other word scores ``penalty`` times its share of all words.
+    A word's context is the ``order - 1`` words before it.  A word that follows its context in other documents
+    too scores the number of times it does there over the context's count in the corpus.  Any other word scores
+    ``penalty`` times what it scores after a context shorter by one word, at last its share of all words.
     Words are runs without ASCII white space, A-Z lower-cased.  A null text or one without words has
     ``n_words`` 0 and a null score.  Rows that repeat a ``doc_id`` are documents of their own, and exact
     copies predict each other.  Other columns are ignored.
@@ -81,13 +88,14 @@ def backoff_scores(docs: DataFrame, penalty: float = 0.4, block_bytes: int = 8 <
     """
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
-        own = BlockGrams(block)
+        own = BlockGrams(block, order)
         totals = found.sort_by("part")["totals"].combine_chunks().flatten().to_numpy()
-        of_word, of_pair = totals[own.word], totals[own.pair]
-        of_context = np.where(own.opens, totals[own.begin], np.roll(of_word, 1))
-        _, at, here = np.unique(own.document * len(own.grams) + own.pair, return_inverse=True, return_counts=True)
-        elsewhere = of_pair - here[at]
-        scores = np.where(elsewhere > 0, elsewhere / of_context, penalty * of_word / max(totals[own.any], 1))
+        scores = totals[own.ending[0]] / max(totals[own.any], 1)
+        for shorter, longer in zip(own.ending, own.ending[1:]):
+            _, at, here = np.unique(own.document * len(own.grams) + longer, return_inverse=True, return_counts=True)
+            elsewhere = totals[longer] - here[at]
+            of_context = own.after(totals[shorter], totals[own.begin])
+            scores = np.where(elsewhere > 0, elsewhere / of_context, penalty * scores)
         n_words = np.bincount(own.document, minlength=len(block))
         sums = np.bincount(own.document, np.log(scores), len(block))
         return pa.table({"doc_id": block["doc_id"], "n_words": n_words,
@@ -95,6 +103,6 @@ def backoff_scores(docs: DataFrame, penalty: float = 0.4, block_bytes: int = 8 <
 
     n_blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
     blocks = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block"), "doc_id", "text")
-    totals = corpus_totals(gram_counts(blocks, bits=max(4, n_blocks.bit_length())))
+    totals = corpus_totals(gram_counts(blocks, max(4, n_blocks.bit_length()), order))
     return (blocks.groupBy("block").cogroup(totals.groupBy("block"))
             .applyInArrow(score, "doc_id long, n_words long, log_score double"))

@@ -17,18 +17,19 @@ def n_words(text: str = "text") -> Column:
 
 
 def rank_range() -> Column:
-    """The range of a document's rank; within a source the ranks rise with the random numbers."""
-    return F.floor(F.col("uniform") * _RANGES).cast("int")
+    """The range of a document's rank: ranks are odds, which are spread over the ranges as probabilities."""
+    odds = F.col("rank.odds")
+    return F.least(F.floor(odds / (1 + odds) * _RANGES), F.lit(_RANGES - 1)).cast("int")
 
 
 def source_targets(sized: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
-    """``source, source_size, target`` from ``source, size`` rows.
+    """``source, source_size, mean_size, target`` from ``source, size`` rows.
 
     Sources in code-point order, null last, take ``weights`` in turn.  Together they get ``share`` of
     all sizes by weight, none above ``most`` times its own size; what that cuts off goes to the others
     by weight.  The windows run over one row per source.
     """
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean_size"))
     everything = Window.partitionBy(F.lit(0))
     place = F.row_number().over(everything.orderBy(F.col("source").asc_nulls_last())) - 1
     totals = totals.withColumn("weight", F.get(F.array(*map(F.lit, map(float, weights))), place % len(weights)))
@@ -44,7 +45,7 @@ def source_targets(sized: DataFrame, weights: list[float], share: float, most: f
     totals = totals.withColumn("level", level)
     totals = totals.withColumn("level", F.max(
         F.when(F.col("level") <= F.col("full_at"), F.col("level"))).over(everything))
-    return totals.select("source", "source_size",
+    return totals.select("source", "source_size", "mean_size",
                          F.least(cap, F.coalesce(F.col("level") * F.col("weight"), cap)).alias("target"))
 
 
@@ -61,7 +62,7 @@ def is_taken() -> Column:
 def sampling_plan(sized: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source the whole copies of every document and which documents the sample of further copies has.
 
-    ``sized`` has ``source, size, uniform, rank``.  The sample goes down the ranks and passes over documents larger
+    ``sized`` has ``source, size, rank``.  The sample goes down the ranks and passes over documents larger
     than what is missing from the target.  Each of the ``runs`` leads to the next such document, for all sources at once.
     ``filler`` is the rank of one more document whose size fits best what is missing in the end, if it helps.
     """
@@ -71,7 +72,7 @@ def sampling_plan(sized: DataFrame, targets: DataFrame) -> DataFrame:
     before = lambda number: F.struct(number.cast("int").alias("range"), F.lit(None).cast(sized.schema["rank"].dataType).alias("rank"))
     run_type = "array<struct<after:{0},end:{0},most:double>>".format(
         f"struct<range:int,rank:{sized.schema['rank'].dataType.simpleString()}>")
-    plan = (targets.withColumn("copies", F.floor(ratio).cast("long"))
+    plan = (targets.drop("mean_size").withColumn("copies", F.floor(ratio).cast("long"))
             .withColumn("gap", (F.col("target") - F.col("copies") * F.col("source_size")).cast("double"))
             .withColumn("after", before(F.lit(-1))).withColumn("runs", F.array().cast(run_type))
             .withColumn("going", F.col("gap") > 0)).checkpoint()
@@ -117,8 +118,10 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
 
     A source whose target is r times its size takes every document floor(r) times for certain; for the
     rest, documents are ranked by Pareto's rule, a random number's odds over the odds of inclusion, and
-    taken in that order, without those larger than what is missing, until the target is met in words.  Sizes are numbers of words.  The random numbers
-    are hashes of ``doc_id`` and text, so reruns and retries agree.
+    taken in that order, without those larger than what is missing, until the target is met in words.
+    Sizes are numbers of words.  The odds of inclusion rise with the square root of a document's size, as
+    longer texts show a model more context.  The random numbers are hashes of ``doc_id`` and text, so reruns
+    and retries agree.
 
     No document is taken more than ``ceil(most)`` times.  Null or empty text has size 0.  Rows alike in
     ``doc_id`` and text share a rank and thus their number of copies.  A null source is a source.  The
@@ -129,15 +132,16 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     targets = source_targets(sized, weights, share, most).checkpoint()
 
     def ranked(rows: DataFrame) -> DataFrame:
-        # Inclusion probability of a further copy: the part of the source's ratio beyond whole copies.
-        chance = F.col("target") / F.greatest("source_size", F.lit(1)) % 1
-        odds = F.col("uniform") / (1 - F.col("uniform")) * (1 - chance) / F.greatest(chance, F.lit(1e-12))
+        # A factor common to a source's inclusion odds changes no order: the target decides how far down the sample goes.
+        inclusion = F.sqrt(F.greatest("size", F.lit(1)) / F.greatest("mean_size", F.lit(1)))
+        odds = F.col("uniform") / (1 - F.col("uniform")) / inclusion
         return rows.withColumn("rank", F.struct(odds.alias("odds"), "doc_id"))
 
     by_source = lambda rows, few: join_small(rows.alias("d"), few.alias("t"),
                                              F.col("d.source").eqNullSafe(F.col("t.source")))
-    plan = sampling_plan(ranked(by_source(sized, targets)).select("d.source", "size", "uniform", "rank"), targets)
+    plan = sampling_plan(ranked(by_source(sized, targets)).select("d.source", "size", "rank"), targets)
     mixed = ranked(by_source(docs.select(
-        F.struct("*").alias("row"), "doc_id", "source", n_words().alias("size"), uniform.alias("uniform")), plan))
+        F.struct("*").alias("row"), "doc_id", "source", n_words().alias("size"), uniform.alias("uniform")),
+        plan.join(targets.select(F.col("source").alias("of"), "mean_size"), F.col("source").eqNullSafe(F.col("of"))).drop("of")))
     further = is_taken() | F.coalesce(F.col("rank") == F.col("filler"), F.lit(False))
     return mixed.select("row", "d.doc_id", "size", "source_size", "target", (F.col("copies") + further.cast("long")).alias("copies"))
