@@ -42,36 +42,51 @@ class BlockGrams:
         return np.where(self.opens, at_begin, np.roll(of_words, 1))
 
 
-def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+def packed(values: np.ndarray) -> bytes:
+    """64-bit values, compressed with like bytes side by side, so that small numbers take a few bits."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` values that :func:`packed` made ``data`` of."""
+    planes = np.frombuffer(pa.decompress(data, 8 * n, "zstd", asbytes=True), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
 
 
 def gram_counts(blocks: DataFrame, bits: int, order: int) -> DataFrame:
-    """``part, block, grams, counts``: each block's grams, cut into ``2 ** bits`` parts by their first bits."""
+    """``part, block, n, grams, counts``: each block's grams, cut into ``2 ** bits`` parts by their first bits.
+
+    Grams ascend and are stored as differences, which are smaller numbers.
+    """
 
     def count(block: pa.Table) -> pa.Table:
         own = BlockGrams(block, order)
         part = (own.grams >> np.uint64(64 - bits)).astype(np.int64)
         parts, first = np.unique(part, return_index=True)
-        offsets = np.append(first, len(part))
+        cut = lambda values: np.split(values, first[1:])
         return pa.table({"part": parts, "block": np.full(len(parts), block["block"][0].as_py()),
-                         "grams": _lists(own.grams.view(np.int64), offsets), "counts": _lists(own.counts, offsets)})
+                         "n": np.diff(first, append=len(part)),
+                         "grams": [packed(np.diff(x, prepend=np.uint64(0))) for x in cut(own.grams)],
+                         "counts": [packed(x) for x in cut(own.counts)]})
 
-    return blocks.groupBy("block").applyInArrow(count, "part long, block long, grams array<long>, counts array<long>")
+    return blocks.groupBy("block").applyInArrow(count, "part long, block long, n long, grams binary, counts binary")
 
 
 def corpus_totals(counts: DataFrame) -> DataFrame:
-    """``part, block, totals``: for each gram of a block, in the same order, its count in all blocks."""
+    """``part, block, n, totals``: for each gram of a block, in the same order, its count in all blocks."""
 
     def add_up(part: pa.Table) -> pa.Table:
-        grams, own = part["grams"].combine_chunks(), part["counts"].combine_chunks()
-        distinct, at = np.unique(grams.flatten().to_numpy(), return_inverse=True)
+        sizes = part["n"].to_pylist()
+        grams = [np.cumsum(unpacked(x, n).view(np.uint64)) for x, n in zip(part["grams"].to_pylist(), sizes)]
+        own = [unpacked(x, n) for x, n in zip(part["counts"].to_pylist(), sizes)]
+        distinct, at = np.unique(np.concatenate(grams), return_inverse=True)
         totals = np.zeros(len(distinct), np.int64)
-        np.add.at(totals, at, own.flatten().to_numpy())
-        offsets = np.concatenate(([0], np.cumsum(grams.value_lengths().to_numpy())))
-        return pa.table({"part": part["part"], "block": part["block"], "totals": _lists(totals[at], offsets)})
+        np.add.at(totals, at, np.concatenate(own))
+        of_blocks = np.split(totals[at], np.cumsum(sizes)[:-1])
+        return pa.table({"part": part["part"], "block": part["block"], "n": part["n"],
+                         "totals": [packed(x) for x in of_blocks]})
 
-    return counts.groupBy("part").applyInArrow(add_up, "part long, block long, totals array<long>")
+    return counts.groupBy("part").applyInArrow(add_up, "part long, block long, n long, totals binary")
 
 
 def backoff_scores(docs: DataFrame, order: int = 3, penalty: float = 0.4, block_bytes: int = 8 << 20) -> DataFrame:
@@ -89,7 +104,8 @@ def backoff_scores(docs: DataFrame, order: int = 3, penalty: float = 0.4, block_
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
         own = BlockGrams(block, order)
-        totals = found.sort_by("part")["totals"].combine_chunks().flatten().to_numpy()
+        found = found.sort_by("part")
+        totals = np.concatenate([unpacked(x.as_py(), n.as_py()) for x, n in zip(found["totals"], found["n"])])
         scores = totals[own.ending[0]] / max(totals[own.any], 1)
         for shorter, longer in zip(own.ending, own.ending[1:]):
             _, at, here = np.unique(own.document * len(own.grams) + longer, return_inverse=True, return_counts=True)
