@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tillpoint.llm.words import SPACED_WORDS_FOLDED, hashed_words, mixed, text_slices
 
+#: Bits of a gram's hash.  Among 10^10 different grams, one in seven million shares its hash with another.
+_HASH_BITS = 56
 #: Grams that stand for the beginning of a text and for any word.
 _BEGIN, _ANY = np.uint64(1), np.uint64(2)
 
@@ -31,7 +33,7 @@ class BlockGrams:
         phrases = [words.hashes]
         for length in range(2, order + 1):
             phrases.append(mixed(mixed(self.after(phrases[-1], _BEGIN)) + words.hashes + np.uint64(length)))
-        every = np.concatenate((*phrases, [_BEGIN, _ANY]))
+        every = np.concatenate((np.concatenate(phrases) >> np.uint64(64 - _HASH_BITS), [_BEGIN, _ANY]))
         self.grams, at, self.counts = np.unique(every, return_inverse=True, return_counts=True)
         #: Row k has the gram of k + 1 words that ends at each word; before a text's first word there is only its beginning.
         self.ending, (self.begin, self.any) = at[:order * n].reshape(order, n), at[order * n:]
@@ -61,7 +63,7 @@ def gram_counts(blocks: DataFrame, bits: int, order: int) -> DataFrame:
 
     def count(block: pa.Table) -> pa.Table:
         own = BlockGrams(block, order)
-        part = (own.grams >> np.uint64(64 - bits)).astype(np.int64)
+        part = (own.grams >> np.uint64(_HASH_BITS - bits)).astype(np.int64)
         parts, first = np.unique(part, return_index=True)
         cut = lambda values: np.split(values, first[1:])
         return pa.table({"part": parts, "block": np.full(len(parts), block["block"][0].as_py()),
