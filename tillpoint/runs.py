@@ -20,6 +20,7 @@ from tillpoint.plans import (
     calendar,
     campaigns,
     changes,
+    corrections,
     customers,
     forecasts,
     incremental,
@@ -32,6 +33,7 @@ from tillpoint.plans import (
     returns,
     revisions,
     sales,
+    sequences,
     similarity,
 )
 from tillpoint.plans.staging import stage_transactions
@@ -90,6 +92,13 @@ def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(spark, rejected, "quarantine")
 
 
+def repair_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines whose customer or description could be filled in, added to the stored fact table."""
+    path = new_table_path(spark, "fact")
+    overwrite_table(clean_fact(spark, data_dir), path)
+    return corrections.add_repaired_lines(spark, typed_raw_lines(spark, data_dir), path)
+
+
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date range, customers and revenue of the stored fact table."""
     return audit.load_summary(stored_fact(spark, data_dir))
@@ -267,6 +276,7 @@ def campaign_revenue_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 product_pair_support = _clean_report(baskets.product_pair_support)
 association_rules = _clean_report(baskets.association_rules)
 frequent_itemsets = _clean_report(baskets.frequent_itemsets)
+purchase_sequences = _clean_report(sequences.purchase_sequences)
 
 
 # -- incremental loads ------------------------------------------------------
