@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillpoint.operators.cleaning import coerce_and_derive, dedup_for_parsing, passes_filters
+from tillpoint.operators.cleaning import coerce_and_derive, distinct_passing_lines
 from tillpoint.plans.sales import dated, invoice_aggregates
 from tillpoint.sources.invoice_lines import RAW_COLUMNS
 
@@ -65,7 +65,7 @@ def sample_lines_by_country(typed: DataFrame, fraction: float = 0.1, seed: int =
     or task order, and lines that become identical after id cleanup are still
     drawn independently.
     """
-    kept = dedup_for_parsing(typed.filter(passes_filters()))
+    kept = distinct_passing_lines(typed)
     draw = F.pmod(F.xxhash64(*[F.col(c) for c in RAW_COLUMNS], F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     sampled = kept.withColumn("_u", draw).filter(F.col("_u") < fraction).drop("_u")
     return coerce_and_derive(sampled)
