@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import tempfile
 
 from tillpoint.sources.csv import read_csv_text, read_invoice_csv, write_invoice_csv
+from tillpoint.sources.tables import new_table_path
 from tillpoint.sources.invoice_lines import RAW_SCHEMA, typed_lines
 
 ROWS = [
@@ -37,3 +40,14 @@ def test_typed_reading_matches_typed_table(spark):
     by_invoice = {r[0]: r for r in got}
     assert by_invoice["500002"][1] == "0042" and by_invoice["C500003"][5] is None
     assert by_invoice["500004"][3] == 1.5 and by_invoice["500004"][4] is None
+
+
+def test_packed_exports_hold_the_same_lines_in_several_files(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/invoice_lines.parquet").select("invoice", "stockcode", "country").repartition(3)
+    path = new_table_path(spark, "export")
+    write_invoice_csv(raw, path, single_file=False, compressed=True)
+    files = [f for f in os.listdir(path.removeprefix("file:")) if f.endswith(".csv.gz")]
+    plain = new_table_path(spark, "export")
+    write_invoice_csv(raw, plain)
+    assert len(files) == 3
+    assert sorted(map(str, read_csv_text(spark, path).collect())) == sorted(map(str, read_csv_text(spark, plain).collect()))
