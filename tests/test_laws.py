@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tillpoint import runs
+from tillpoint.plans.quality import rows_that_differ
 
 
 def test_quarantine_accounts_for_every_removed_line(spark, sf01):
@@ -52,3 +53,10 @@ def test_partitioned_fact_prunes_to_one_month(spark, sf01):
     plan = month._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "invoice_year" in plan
     assert month.count() == clean.filter((F.col("invoice_year") == 2022) & (F.col("invoice_month") == 11)).count()
+
+
+def test_rows_that_differ_counts_copies_and_tells_nulls_apart(spark):
+    one = spark.createDataFrame([("a", None), ("b", "c"), ("b", "c")], "x string, y string")
+    other = spark.createDataFrame([(None, "a"), ("b", "c")], "x string, y string")
+    assert rows_that_differ(one, one) == 0
+    assert rows_that_differ(one, other) == 3
