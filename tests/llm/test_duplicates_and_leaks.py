@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections import Counter, defaultdict
@@ -59,6 +60,18 @@ def test_near_duplicates_beside_the_hubs_of_a_large_group(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == group
 
 
+def test_near_duplicates_among_texts_made_of_the_same_parts(spark):
+    """No shingle tells two similar texts from the others, as each part stands in half of them."""
+    parts, rows = [words(50 + part, 60) for part in range(6)], []
+    for n, chosen in enumerate(itertools.combinations(parts, 3)):
+        text = [w for part in chosen for w in part]
+        rows += [(n, " ".join(text)), (100 + n, " ".join(text[:-1]))]
+    group, _ = brute_groups(rows, 3, 85)
+    assert set(group.values()) == set(range(20))
+    found = near_duplicates(table(spark, [(i, t, "en", "s") for i, t in rows]), 3, 85, permutations=1, rows=1, hubs=1)
+    assert {r.doc_id: r.component_id for r in found.collect()} == group
+
+
 def test_texts_of_one_template_are_not_all_compared(spark, monkeypatch):
     """Forms that differ in seven of 300 words are no near duplicates, but some are filled in alike."""
     base, rng, rows, compared = words(9, 300), random.Random(9), [], []

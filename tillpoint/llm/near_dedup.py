@@ -19,6 +19,14 @@ from tillpoint.llm.words import SPACED_WORDS_FOLDED, hashed_words, mixed, shingl
 from tillpoint.operators.components import connected_components
 
 
+#: Holders of shingles are counted in this many slots (a power of two), and sets with a common shingle meet in parts of so many.
+_SLOT_BITS, _MEETING = 20, 4096
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(64 - _SLOT_BITS)
+
+
 def _set_id(shingles: np.ndarray) -> int:
     both = np.bitwise_xor.reduce(mixed(shingles), keepdims=True) + np.sum(shingles, keepdims=True)
     return int(mixed(both).view(np.int64)[0])
@@ -86,24 +94,48 @@ def full_sets(docs: DataFrame, width: int, wanted: np.ndarray) -> DataFrame:
         "set_id long, shingles array<long>")
 
 
-def shingle_holders(docs: DataFrame, width: int, wanted: np.ndarray, most: int) -> DataFrame:
-    """``shingle, holders, first``: how many of the wanted documents hold a shingle, and the set ids of ``most`` of them.
+def slot_holders(docs: DataFrame, width: int, wanted: np.ndarray) -> np.ndarray:
+    """How often the wanted documents hold shingles of each of ``2 ** _SLOT_BITS`` slots, however many shingles there are."""
 
-    Tasks add up their documents first, so a shingle that very many texts share takes one row per few megabytes.
-    """
+    def added_up(_: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
+        slots, n = np.unique(_slots(mixed(np.concatenate(sets).view(np.uint64))), return_counts=True)
+        return pa.record_batch({"slot": pa.array(slots.view(np.int64)), "n": pa.array(n, pa.int64())})
+
+    found = (_wanted_sets(docs, width, wanted, added_up, "slot long, n long")
+             .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
+    holders = np.zeros(1 << _SLOT_BITS, np.int64)
+    holders[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    return holders
 
-    def added_up(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
-        holder, shingle = np.repeat(np.array(ids), [len(s) for s in sets]), np.concatenate(sets)
-        order = np.lexsort((holder, shingle))
-        distinct, at, holders = np.unique(shingle[order], return_index=True, return_counts=True)
-        early = np.arange(len(order)) - np.repeat(at, holders) < most
-        ends = np.concatenate(([0], np.cumsum(np.minimum(holders, most))))
-        return pa.record_batch({"shingle": pa.array(distinct), "holders": pa.array(holders, pa.int64()),
-                                "first": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(holder[order][early]))})
 
-    counted = _wanted_sets(docs, width, wanted, added_up, "shingle long, holders long, first array<long>")
-    return counted.groupBy("shingle").agg(
-        F.sum("holders").alias("holders"), F.slice(F.array_sort(F.flatten(F.collect_list("first"))), 1, most).alias("first"))
+def rarest_shingles(docs: DataFrame, width: int, percent: int, wanted: np.ndarray) -> DataFrame:
+    """``set_id, parity, rarest`` of the wanted documents.
+
+    All sets order their shingles alike, by the holders of the shingle's slot.  ``rarest`` has the first ones, with the
+    number ``left`` from there on, until too few are left for a similar set to share no earlier one.  Those
+    that no other set holds are left out.  ``parity`` tells for 1024 classes of shingles whether the set holds an
+    odd number of them, so two sets differ in at least as many shingles as they do in these bits.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(slot_holders(docs, width, wanted))
+
+    def of_sets(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
+        parities, rarest = [], []
+        for shingles in sets:
+            hashes = mixed(shingles.view(np.uint64))
+            odd = np.bincount((hashes & np.uint64(1023)).view(np.int64), minlength=1024) & 1
+            parities.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+            holders = shared.value[_slots(hashes)]
+            order = np.lexsort((shingles, holders))
+            left = len(order) - np.arange(len(order))
+            early = (100 * left >= percent * len(order)) & (holders[order] > 1)
+            rarest.append([{"shingle": s, "left": n, "holders": h} for s, n, h in zip(
+                shingles[order][early].tolist(), left[early].tolist(), holders[order][early].tolist())])
+        item = pa.struct([("shingle", pa.int64()), ("left", pa.int64()), ("holders", pa.int64())])
+        return pa.record_batch({"set_id": pa.array(ids, pa.int64()), "parity": pa.array(parities, pa.list_(pa.int64())),
+                                "rarest": pa.array(rarest, pa.list_(item))})
+
+    return _wanted_sets(docs, width, wanted, of_sets, "set_id long, parity array<long>, "
+                        "rarest array<struct<shingle: long, left: long, holders: long>>")
 
 
 def band_members(sets: DataFrame) -> DataFrame:
@@ -119,7 +151,7 @@ def candidate_pairs(members: DataFrame, percent: int, hubs: int) -> DataFrame:
     The members of a band are compared with its ``hubs``, the members that share bands with most
     others.  Up to ``hubs + 1`` members, that is every pair.  In a larger group of variants of one text
     the hubs are the variants nearest to all others, so the pairs stay in proportion to the members.
-    ``pairs_between_groups`` finds what the hubs do not show.
+    ``pairs_between_groups`` finds all that the hubs do not show.
     """
     reach = members.groupBy("set_id").agg(F.sum("members").alias("reach"))
     by_reach = Window.partitionBy("band").orderBy(F.desc("reach"), "set_id")
@@ -131,15 +163,13 @@ def candidate_pairs(members: DataFrame, percent: int, hubs: int) -> DataFrame:
             .select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct())
 
 
-def pairs_between_groups(docs: DataFrame, sets: DataFrame, members: DataFrame, groups: DataFrame, width: int,
-                         percent: int, hubs: int) -> DataFrame:
-    """Pairs ``a, b`` of sets in different ``groups`` that share a band of more than ``hubs + 1`` and may be similar.
+def sets_between_groups(docs: DataFrame, sets: DataFrame, members: DataFrame, groups: DataFrame, width: int,
+                        percent: int, hubs: int) -> DataFrame | None:
+    """The sets that may be similar to one in another of the ``groups`` though no hub has shown it, None without any.
 
-    ``groups`` has the ``node, root`` of the links so far.  Of two members in different groups, one at least is
-    outside the band's largest group.  Such a set can only be similar to one that has a shingle among its
-    rarest few, as too few others are left to share.  It is compared with all sets that have such a shingle, or with
-    the first ``hubs`` if that many have it, so the pairs stay in proportion to the sets.  Two similar texts
-    are missed only if every rare shingle that they share stands in many other texts too.
+    ``groups`` has the ``node, root`` of the links so far.  These are the members of bands of more than ``hubs + 1`` with
+    several groups.  Of two members in different groups, one at least is ``outside`` the band's largest group.
+    Returns ``set_id, n_shingles, outside`` with the columns of :func:`rarest_shingles`.
     """
     grouped = (members.filter(F.col("members") > hubs + 1)
                .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -147,27 +177,37 @@ def pairs_between_groups(docs: DataFrame, sets: DataFrame, members: DataFrame, g
     largest = (grouped.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band")
                .agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("groups"))
                .filter("groups > 1"))
-    open_sets = (grouped.join(largest, "band").groupBy("set_id", "root", "n_shingles")
+    open_sets = (grouped.join(largest, "band").groupBy("set_id", "n_shingles")
                  .agg(F.max(F.col("root") != F.col("largest")).alias("outside")).checkpoint())
     if open_sets.isEmpty():
-        return open_sets.select(F.col("set_id").alias("a"), F.col("root").alias("b"))
-    holders = shingle_holders(docs, width, _documents_of(sets, open_sets), hubs + 1)
-    outside = open_sets.filter("outside")
-    shingles = (sets_of(docs, sets, outside.select("set_id"), width).join(outside, "set_id")
-                .select("set_id", "root", "n_shingles", F.explode("shingles").alias("shingle")))
-    by_rarity = Window.partitionBy("set_id").orderBy("holders", "shingle")
+        return None
+    rarest = rarest_shingles(docs, width, percent, _documents_of(sets, open_sets))
+    return rarest.join(open_sets, "set_id").dropDuplicates(["set_id"]).checkpoint()
+
+
+def pairs_between_groups(open_sets: DataFrame, groups: DataFrame, percent: int, one_each: bool = False) -> DataFrame:
+    """All pairs ``a, b`` of ``open_sets`` in different ``groups`` that may be similar, one of them being outside.
+
+    Two similar sets have one of their rarest shingles in common and differ in few parity bits.  ``one_each`` gives
+    only one pair for each set outside, with the smallest id that it may be similar to.  These few pairs join most
+    groups, which leaves little to compare when all pairs are asked for.
+    """
+    held = (open_sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+            .select("set_id", F.coalesce("root", "set_id").alias("root"), "n_shingles", "outside", "parity", F.inline("rarest"))
+            .withColumn("parts", F.expr(f"holders div {_MEETING} + 1")))
+    own = held.filter("outside").select(
+        "shingle", F.expr("pmod(set_id, parts)").alias("part"), F.col("set_id").alias("own"), F.col("root").alias("own_root"),
+        F.col("n_shingles").alias("own_size"), F.col("left").alias("own_left"), F.col("parity").alias("own_parity"))
+    others = held.withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
     # Two similar sets of n and m shingles share at least percent * (n + m) / (100 + percent) of them.
-    left = F.col("n_shingles") - F.col("place") + 1
-    rarest = (shingles.join(holders, "shingle").withColumn("place", F.row_number().over(by_rarity))
-              .filter((100 * left >= percent * F.col("n_shingles")) & (F.col("holders") > 1))
-              .select(F.col("set_id").alias("own"), F.col("root").alias("own_root"), F.col("n_shingles").alias("own_size"),
-                      left.alias("left"), F.explode("first").alias("set_id"))
-              .groupBy("own", "own_root", "own_size", "set_id").agg(F.max("left").alias("left")))
-    size, own_size = F.col("n_shingles"), F.col("own_size")
-    similar = ((100 * F.least(size, own_size) >= percent * F.greatest(size, own_size))
-               & ((100 + percent) * F.col("left") >= percent * (size + own_size)))
-    return (rarest.join(open_sets, "set_id").filter((F.col("root") != F.col("own_root")) & similar)
-            .select(F.least("set_id", "own").alias("a"), F.greatest("set_id", "own").alias("b")).distinct())
+    both = F.col("n_shingles") + F.col("own_size")
+    differing = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("own_parity")[i])) for i in range(16))
+    similar = (((100 + percent) * F.least("left", "own_left") >= percent * both)
+               & ((100 + percent) * differing <= (100 - percent) * both))
+    pairs = own.join(others, ["shingle", "part"]).filter((F.col("root") != F.col("own_root")) & similar)
+    if one_each:
+        pairs = pairs.groupBy("own").agg(F.min("set_id").alias("set_id"))
+    return (pairs.select(F.least("set_id", "own").alias("a"), F.greatest("set_id", "own").alias("b")).distinct())
 
 
 def _documents_of(sets: DataFrame, wanted: DataFrame) -> np.ndarray:
@@ -212,10 +252,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, permutat
     members = band_members(sets)
     pairs = candidate_pairs(members, percent, hubs).checkpoint()
     groups = connected_components(similar_pairs(docs, sets, pairs, width, percent))
-    pairs = pairs_between_groups(docs, sets, members, groups, width, percent, hubs).checkpoint()
-    links = similar_pairs(docs, sets, pairs, width, percent).checkpoint()
-    if not links.isEmpty():
+    open_sets = sets_between_groups(docs, sets, members, groups, width, percent, hubs)
+    one_each = True
+    while open_sets:
+        pairs = pairs_between_groups(open_sets, groups, percent, one_each).checkpoint()
+        if pairs.isEmpty():
+            break
+        links = similar_pairs(docs, sets, pairs, width, percent).checkpoint()
         groups = connected_components(groups.toDF("a", "b").union(links))
+        if not one_each:
+            break
+        one_each = 2 * links.count() > pairs.count()  # while most pairs join groups, few groups are soon left
     grouped = sets.select("set_id", "first_doc", "copies").join(
         groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     smallest = (grouped.filter("root is not null").groupBy("root")
