@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from collections import Counter
 
 import pytest
@@ -51,6 +53,21 @@ def test_a_load_stopped_in_any_phase_is_not_seen(spark, monkeypatch, stopped_bef
     assert _ids(read_table(spark, path)) == _ids(spark.newSession().table("stopped_rows")) == [0, 1, 2]
 
 
+def test_shuffle_files_go_with_the_write_that_made_them(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def large_files():
+        files = disk.getAllFiles().mkString("\n").split("\n")
+        return {f for f in files if f.endswith(".data") and os.path.exists(f) and os.path.getsize(f) > 20_000}
+
+    before = large_files()
+    overwrite_table(spark.range(500_000).repartition(3, "id"), new_table_path(spark, "shuffled"))
+    until = time.monotonic() + 10
+    while large_files() - before and time.monotonic() < until:  # files are removed in the background
+        time.sleep(0.1)
+    assert large_files() <= before
+
+
 def test_superseded_files_are_removed(spark):
     path = new_table_path(spark, "removed")
     for n in (4, 5, 6):
