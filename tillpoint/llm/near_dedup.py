@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillpoint.llm.key_filter import key_filter, may_hold
 from tillpoint.llm.words import SPACED_WORDS_FOLDED, hashed_words, mixed, shingle_sets, text_slices
 from tillpoint.operators.components import connected_components
+from tillpoint.sources.tables import shuffle_files_removed
 
 
 #: Holders of shingles are counted in this many slots (a power of two), and sets with a common shingle meet in parts of so many.
@@ -249,20 +250,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, permutat
     sets = (features.filter("set_id is not null").groupBy("set_id")
             .agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"),
                  F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
-    members = band_members(sets)
-    pairs = candidate_pairs(members, percent, hubs).checkpoint()
-    groups = connected_components(similar_pairs(docs, sets, pairs, width, percent))
-    open_sets = sets_between_groups(docs, sets, members, groups, width, percent, hubs)
-    one_each = True
-    while open_sets:
-        pairs = pairs_between_groups(open_sets, groups, percent, one_each).checkpoint()
-        if pairs.isEmpty():
-            break
-        links = similar_pairs(docs, sets, pairs, width, percent).checkpoint()
-        groups = connected_components(groups.toDF("a", "b").union(links))
-        if not one_each:
-            break
-        one_each = 2 * links.count() > pairs.count()  # while most pairs join groups, few groups are soon left
+    with shuffle_files_removed(docs.sparkSession):
+        members = band_members(sets)
+        pairs = candidate_pairs(members, percent, hubs).checkpoint()
+        groups = connected_components(similar_pairs(docs, sets, pairs, width, percent))
+        open_sets = sets_between_groups(docs, sets, members, groups, width, percent, hubs)
+        one_each = True
+        while open_sets:
+            pairs = pairs_between_groups(open_sets, groups, percent, one_each).checkpoint()
+            if pairs.isEmpty():
+                break
+            links = similar_pairs(docs, sets, pairs, width, percent).checkpoint()
+            found = links.count()
+            if found:
+                groups = connected_components(groups.toDF("a", "b").union(links))
+            if not one_each:
+                break
+            one_each = 2 * found > pairs.count()  # while most pairs join groups, few groups are soon left
     grouped = sets.select("set_id", "first_doc", "copies").join(
         groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     smallest = (grouped.filter("root is not null").groupBy("root")
