@@ -7,6 +7,11 @@ from tillpoint.plans.incremental import IncrementalFact
 from tillpoint.sources.tables import new_table_path, read_table
 
 
+def test_reports_with_many_passes_clean_the_lines_once(spark, sf001):
+    files = runs.cohort_retention(spark, sf001).inputFiles()
+    assert files and all("/fact-" in f for f in files)
+
+
 def test_a_history_is_kept_in_columns_with_short_line_keys(spark, sf001):
     store = IncrementalFact(spark, new_table_path(spark, "incremental"))
     store.load_history(runs.typed_raw_lines(spark, sf001))
