@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 from tests.llm.conftest import table
+from tillpoint.llm import collocations
 from tillpoint.llm.collocations import mine_collocations
 
 
@@ -61,3 +62,17 @@ def test_odd_rows(spark, odd_docs, no_docs):
     rows = [(r.text, r.lang) for r in odd_docs.collect()]
     found = mine_collocations(odd_docs, longest=3, least=3).collect()
     assert sorted(map(tuple, found)) == brute_force(rows, 3, 3)
+
+
+def test_only_phrases_that_may_get_a_rank_have_their_text_read(spark, monkeypatch):
+    asked = []
+    read = collocations.phrase_texts
+
+    def counted(docs, keys, longest):
+        asked.append(keys.count())
+        return read(docs, keys, longest)
+
+    monkeypatch.setattr(collocations, "phrase_texts", counted)
+    rows = [(f"a{i} b{i}. " * (6 + i), "en") for i in range(30)]
+    check(spark, rows, top=3)
+    assert asked == [3]

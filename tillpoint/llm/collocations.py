@@ -136,28 +136,66 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, longest: int, least: int
     return found
 
 
+def _fresh(keys: np.ndarray, recent: np.ndarray) -> np.ndarray:
+    """Which of the distinct ``keys`` are not in the table ``recent``; they take the places of older ones there."""
+    slot = keys >> np.uint64(64 - len(recent).bit_length() + 1)
+    fresh = recent[slot] != keys
+    recent[slot] = keys
+    return fresh
+
+
+def phrase_parts(docs: DataFrame, keys: DataFrame, longest: int) -> DataFrame:
+    """``key, lang, heads, tails`` of the phrases of two words or more with the given keys.
+
+    Cut after its first ``k`` words, a phrase falls into the phrases with the keys ``heads[k - 1]`` and ``tails[k - 1]``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(key_filter(keys, "key"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent = np.zeros(_GATHERED, np.uint64)
+        for batch in batches:
+            for rows, data, offsets in text_slices(batch, "text"):
+                words, shorter = hashed_words(data, offsets, _WORDS), []
+                for found in _phrases(words, data, rows.column("lang_key"), longest):
+                    if shorter:
+                        at = np.flatnonzero(found.whole & may_hold(shared.value, found.keys))
+                        new, first = np.unique(found.named(at), return_index=True)
+                        fresh = _fresh(new, recent)
+                        new, at = new[fresh], at[first[fresh]]
+                        cuts = range(1, found.length)
+                        parts = [[shorter[k - 1].named(at) for k in cuts],
+                                 [shorter[found.length - k - 1].named(at + k) for k in cuts]]
+                        ends = pa.array(np.arange(len(new) + 1, dtype=np.int32) * len(cuts))
+                        heads, tails = (pa.ListArray.from_arrays(ends, pa.array(np.stack(part, 1).ravel().view(np.int64)))
+                                        for part in parts)
+                        yield pa.record_batch({"key": pa.array(new.view(np.int64)),
+                                               "lang": rows.column("lang").take(pa.array(words.document[at])),
+                                               "heads": heads, "tails": tails})
+                    shorter.append(found)
+
+    return docs.mapInArrow(read, "key long, lang string, heads array<long>, tails array<long>").dropDuplicates(["key"])
+
+
 def phrase_texts(docs: DataFrame, keys: DataFrame, longest: int) -> DataFrame:
-    """``key, lang, words`` of the phrases with the given keys."""
+    """``key, phrase`` of the phrases with the given keys, their words joined by one space."""
     shared = docs.sparkSession.sparkContext.broadcast(key_filter(keys, "key"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.uint64)  # what this task has sent lately
+        recent = np.zeros(_GATHERED, np.uint64)
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
                 words, whole = hashed_words(data, offsets, _WORDS), data.tobytes()
                 for found in _phrases(words, data, rows.column("lang_key"), longest):
                     at = np.flatnonzero(found.whole & may_hold(shared.value, found.keys))
                     new, first = np.unique(found.named(at), return_index=True)
-                    fresh = ~np.isin(new, seen)
+                    fresh = _fresh(new, recent)
                     new, at = new[fresh], at[first[fresh]]
-                    seen = np.concatenate((seen if len(seen) < _GATHERED else seen[:0], new))
                     ends = words.end[at + found.length - 1].tolist()
                     texts = [whole[a:b].lower().decode().replace("\t", " ").split(" ") for a, b in zip(words.start[at].tolist(), ends)]
                     yield pa.record_batch({"key": pa.array(new.view(np.int64)),
-                                           "lang": rows.column("lang").take(pa.array(words.document[at])),
-                                           "words": pa.array([[w for w in t if w] for t in texts], pa.list_(pa.string()))})
+                                           "phrase": pa.array([" ".join(filter(None, t)) for t in texts], pa.string())})
 
-    return docs.mapInArrow(read, "key long, lang string, words array<string>").distinct()
+    return docs.mapInArrow(read, "key long, phrase string").join(keys, "key", "left_semi").dropDuplicates(["key"])
 
 
 def mine_collocations(docs: DataFrame, longest: int = 5, least: int = 100, top: int | None = None,
@@ -178,33 +216,36 @@ def mine_collocations(docs: DataFrame, longest: int = 5, least: int = 100, top:
     counts = word_counts(docs).checkpoint()
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     words = counts.filter(F.col("n") >= least).select("key", "n")
-    found = words.union(frequent_phrases(docs, words, longest, least, sample))
-    # A few documents show the texts of most frequent phrases; all documents are read for the rest.
-    texts = phrase_texts(docs.filter(F.rand(11) < 3 / least), found, longest).join(found, "key", "left_semi").checkpoint()
-    texts = texts.union(phrase_texts(docs, found.join(texts, "key", "left_anti"), longest))
-    phrases = texts.join(found, "key").select("lang", "words", "n").checkpoint()
-    candidates = phrases.filter(F.size("words") > 1)
-
-    longer = candidates.filter(F.size("words") > 2)
-    inner = F.explode(F.array(F.expr("slice(words, 1, size(words) - 1)"), F.expr("slice(words, 2, size(words) - 1)")))
-    absorbed = longer.select("lang", inner.alias("words"), F.col("n").alias("longer")).groupBy("lang", "words").agg(
-        F.max("longer").alias("longer"))
-    open_ones = (candidates.join(absorbed, ["lang", "words"], "left")
+    found = frequent_phrases(docs, words, longest, least, sample)
+    # A few documents show how most frequent phrases fall into parts; all documents are read for the rest.
+    parts = phrase_parts(docs.filter(F.rand(11) < 3 / least), found, longest).join(found, "key").checkpoint()
+    missing = found.join(parts, "key", "left_anti").checkpoint()
+    candidates = parts.union(phrase_parts(docs, missing, longest).join(missing, "key")).checkpoint()
+
+    inner = F.explode(F.array(F.element_at("heads", -1), F.element_at("tails", 1)))
+    absorbed = (candidates.filter(F.size("heads") > 1).select(inner.alias("key"), F.col("n").alias("longer"))
+                .groupBy("key").agg(F.max("longer").alias("longer")))
+    open_ones = (candidates.join(absorbed, "key", "left")
                  .filter(F.col("longer").isNull() | (F.col("longer") < F.col("n"))))
 
-    cuts = open_ones.select("lang", "words", F.col("n").alias("a"), F.explode(F.expr("sequence(1, size(words) - 1)")).alias("k"))
-    left = phrases.select("lang", F.col("words").alias("left"), F.col("n").alias("l"))
-    right = phrases.select("lang", F.col("words").alias("right"), F.col("n").alias("r"))
+    cuts = open_ones.select("key", "lang", F.col("n").alias("a"), F.posexplode(F.arrays_zip("heads", "tails")).alias("k", "cut"))
+    counted = words.union(found)
+    left = counted.select(F.col("key").alias("left"), F.col("n").alias("l"))
+    right = counted.select(F.col("key").alias("right"), F.col("n").alias("r"))
     wide = {name: F.col(name).cast("decimal(19,0)") for name in ("a", "total", "l", "r")}
-    cuts = (cuts.withColumns({"left": F.expr("slice(words, 1, k)"), "right": F.expr("slice(words, k + 1, size(words))")})
-            .join(left, ["lang", "left"]).join(right, ["lang", "right"]).join(totals, "lang")
+    cuts = (cuts.withColumns({"left": F.col("cut.heads"), "right": F.col("cut.tails")}).drop("cut")
+            .join(left, "left").join(right, "right").join(F.broadcast(totals), "lang")
             .withColumns({f"{name}_": column for name, column in wide.items()})
             .withColumn("score", F.expr("(1000BD * a_ * total_) div (l_ * r_)")))
-    best = (cuts.groupBy("lang", "words", "a", F.col("total").alias("n"))
+    best = (cuts.groupBy("key", "lang", "a", F.col("total").alias("n"))
             .agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-            .select("lang", F.array_join("words", " ").alias("phrase"), "a", "cut.l", "cut.r", "n", "cut.score"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = best.withColumn("rank", F.row_number().over(order))
+            .select("key", "lang", "a", "cut.l", "cut.r", "n", "cut.score"))
+    by_lang = Window.partitionBy("lang")
+    if top is not None:  # only phrases that may get a rank need their text; equals at the end are all kept for now
+        best = best.withColumn("place", F.rank().over(by_lang.orderBy(F.desc("score"), F.desc("a")))).filter(F.col("place") <= top)
+    best = best.checkpoint()
+    order = by_lang.orderBy(F.desc("score"), F.desc("a"), "phrase")
+    ranked = best.join(phrase_texts(docs, best.select("key"), longest), "key").withColumn("rank", F.row_number().over(order))
     if top is not None:
         ranked = ranked.filter(F.col("rank") <= top)
     return ranked.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
