@@ -52,3 +52,9 @@ def test_partitioned_writes_make_few_files_per_partition(spark, sf01):
     per_partition = [len([f for f in files if f.endswith(".parquet")])
                      for folder, _, files in os.walk(local) if "invoice_month=" in folder]
     assert per_partition and max(per_partition) <= 2
+
+
+def test_customer_sketches_stay_in_the_task_that_fills_them(spark, sf001):
+    lines = _executed(runs.approx_product_reach(spark, sf001)).splitlines()
+    merged = next(i for i, line in enumerate(lines) if "approx_count_distinct" in line)
+    assert "partial_approx_count_distinct" in lines[merged + 1]

@@ -27,8 +27,13 @@ def approx_distinct_customers_monthly(clean: DataFrame) -> DataFrame:
 
 
 def approx_product_reach(clean: DataFrame) -> DataFrame:
-    """Per stock code: estimated distinct buying customers."""
-    return clean.groupBy("stockcode").agg(
+    """Per stock code: estimated distinct buying customers.
+
+    A sketch takes 13 KB however few customers it holds.  All customers of a product therefore meet in one task and
+    fill one sketch there, as sketches that many tasks begin for each product would be far larger than the lines.
+    """
+    buyers = clean.select("stockcode", "customer_id").distinct().repartition("stockcode")
+    return buyers.groupBy("stockcode").agg(
         F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("long").alias("approx_customers"))
 
 
